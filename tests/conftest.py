@@ -54,22 +54,44 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.9e}")
+def _sort_key(row):
+    key = []
+    for v in row:
+        if isinstance(v, float):
+            v = "NaN" if math.isnan(v) else round(v, 3)
+        key.append((v is None, str(type(v)), str(v)))
+    return tuple(key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == b or abs(a - b) <= 1e-9 * max(abs(a), abs(b), 1e-300)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _plain(v):
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_plain(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def normalize_rows(rows) -> list[tuple]:
-    """Rows as sorted tuples with floats rounded and NaN made comparable."""
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def rows_match(got, want) -> tuple[bool, str]:
+    """Compare row multisets; floats agree to a relative 1e-9 and NaN equals NaN."""
+    g = sorted((tuple(_plain(v) for v in r) for r in got), key=_sort_key)
+    w = sorted((tuple(_plain(v) for v in r) for r in want), key=_sort_key)
+    if len(g) != len(w):
+        return False, f"row counts differ: {len(g)} != {len(w)}"
+    for a, b in zip(g, w):
+        if not _close(a, b):
+            return False, f"first differing rows: {a} != {b}"
+    return True, ""
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
@@ -84,7 +106,5 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def assert_same_rows(df, data_dir: str, sql: str) -> None:
-    got = normalize_rows([tuple(r) for r in df.collect()])
-    want = normalize_rows(duckdb_rows(data_dir, sql))
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    ok, why = rows_match(df.collect(), duckdb_rows(data_dir, sql))
+    assert ok, why
