@@ -112,7 +112,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 def read_documents(spark: SparkSession, path: str | list[str], run_id: int) -> DataFrame:
     """Read JSON files, one document per file, into ``(doc_name, run_id, body)``."""
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.option("wholetext", "true").text(paths)
+    raw = spark.read.text(paths, wholetext=True)
     return raw.select(
         F.col("_metadata.file_name").alias("doc_name"),
         F.lit(run_id).cast("long").alias("run_id"),
