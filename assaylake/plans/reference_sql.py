@@ -478,4 +478,5 @@ BY_JOB = {
     "stage_measurements_by_run": STAGE_MEASUREMENTS_BY_RUN,
     "binding_row_ordinal": BINDING_ROW_ORDINAL,
     "binding_header_check": BINDING_HEADER_CHECK,
+    "export_marts_to_database": PK_SUMMARY,
 }
