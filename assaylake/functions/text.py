@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters treated as white space: Java's ``\s``, every Unicode space separator
-#: (no-break space included) and the remaining characters Python's ``str.strip`` removes.
-WHITESPACE_CLASS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+#: Characters treated as white space: every character Python's ``str.isspace`` accepts
+#: (ASCII white space, no-break space and the other Unicode space separators).
+WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 #: Field values read as missing in CSV input (the NA tokens of the pandas reader).
 NA_TOKENS = ["", "NA", "N/A", "NULL", "NaN", "nan", "n/a", "null", "None", "#N/A", "<NA>"]
@@ -19,7 +19,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space, no-break space included."""
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def empty_to_null(c: str | Column) -> Column:
@@ -46,7 +46,7 @@ def is_blank(c: str | Column) -> Column:
 
 def normalize_sequence(c: str | Column) -> Column:
     """Amino-acid sequence with all white space removed and upper-cased; empty as null."""
-    return empty_to_null(F.upper(F.regexp_replace(_col(c), f"{WHITESPACE_CLASS}+", "")))
+    return empty_to_null(F.upper(F.translate(_col(c), WHITESPACE_CHARS, "")))
 
 
 def na_to_null(c: str | Column) -> Column:

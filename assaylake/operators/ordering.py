@@ -11,11 +11,14 @@ global index equals the group's first index plus k - 1.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.tables import checkpoint_root
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -49,13 +52,17 @@ def value_at_rank(
     rank: Callable[[Column], Column],
     count_col: str = "n_values",
     out_col: str = "value_at_rank",
+    materialized: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``: the count of non-null ``value`` and the value at 1-based rank
     ``rank(n)`` in ascending order (NaN above every number).
 
     Groups without a non-null value are absent; join null-safe on ``keys`` to keep them.
+    The input is materialized first unless ``materialized`` says the caller has done so.
     """
     vals = df.select(*keys, value).where(F.col(value).isNotNull())
+    if not materialized:
+        vals = materialize(vals)
     indexed = global_index(vals, [*keys, value], "_idx")
     firsts = indexed.groupBy(*keys).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias(count_col))
     targets = firsts.select(
@@ -65,6 +72,19 @@ def value_at_rank(
     return targets.join(picked, "_target").drop("_target")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    The result's lineage starts at those files, so a lost executor re-reads them instead
+    of recomputing the plan, and a projection feeding several passes (range sampling,
+    the range shuffle, the offset count) is computed once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def lower_median_rank(n: Column) -> Column:
     """Rank ceil(n / 2): the lower median, so {10, 15} gives 10."""
     return F.ceil(n / F.lit(2)).cast("long")

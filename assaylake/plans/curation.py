@@ -19,6 +19,14 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return T.read_table(spark, data_dir, name)
 
 
+def _replace_derived(spark: SparkSession, merged: DataFrame, path: str, reads_target: bool) -> None:
+    """Replace the table at ``path`` with ``merged``; when ``merged`` reads that table, the
+    result is first materialized so the overwrite never deletes its own input."""
+    if reads_target:
+        merged = materialize(merged)
+    sink.replace(merged, path)
+
+
 def dedupe_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements without exact re-deliveries; corrections (new recorded_at) stay."""
     return distinct_rows(_read(spark, data_dir, T.IN_VIVO_MEASUREMENTS), ["obs_id", "recorded_at"])
@@ -37,9 +45,7 @@ def measurement_corrections_upsert(spark: SparkSession, data_dir: str, lake: str
     merged = latest_measurements(meas) if current is None else merge_latest(
         current, meas, ["obs_id"], [F.col("recorded_at").desc()]
     )
-    staged = f"{path}.next"
-    sink.replace(merged, staged)
-    sink.replace(sink.read(spark, staged), path)
+    _replace_derived(spark, merged, path, current is not None)
     return sink.read(spark, path)
 
 
@@ -58,9 +64,7 @@ def latest_protein_version(spark: SparkSession, data_dir: str, lake: str | None
     path = f"{T.job_lake(spark, 'latest_protein_version', lake)}/current_protein_records"
     current = sink.read(spark, path) if sink.exists(spark, path) else None
     merged = H.upsert_latest_version(current, _read(spark, data_dir, T.PROTEIN_RECORDS))
-    staged = f"{path}.next"
-    sink.replace(merged, staged)
-    sink.replace(sink.read(spark, staged), path)
+    _replace_derived(spark, merged, path, current is not None)
     return sink.read(spark, path)
 
 

@@ -11,7 +11,7 @@ from assaylake.functions.numbers import exceeds, valid_non_negative
 from assaylake.functions.text import normalize_label
 from assaylake.operators import marts as M
 from assaylake.operators.dedupe import distinct_rows, latest_measurements, latest_per_key
-from assaylake.operators.ordering import lower_median_rank, null_safe_join, value_at_rank
+from assaylake.operators.ordering import lower_median_rank, materialize, null_safe_join, value_at_rank
 from assaylake.operators.quantiles import approx_quantile_aggs
 from assaylake.operators.runs import select_run
 
@@ -92,18 +92,20 @@ def exposure_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concentration time course per normalized tissue, payload and timepoint (latest versions)."""
     latest = latest_measurements(_read(spark, data_dir, T.IN_VIVO_MEASUREMENTS))
     keys = ["tissue_norm", "payload", "timepoint"]
-    rows = latest.where(F.col("timepoint") >= 0).select(
-        normalize_label("tissue").alias("tissue_norm"),
-        "payload",
-        "timepoint",
-        F.when(valid_non_negative(CONC), F.col(CONC)).alias("_valid"),
+    rows = materialize(
+        latest.where(F.col("timepoint") >= 0).select(
+            normalize_label("tissue").alias("tissue_norm"),
+            "payload",
+            "timepoint",
+            F.when(valid_non_negative(CONC), F.col(CONC)).alias("_valid"),
+        )
     )
     agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_observations"),
         F.count("_valid").alias("n_valid"),
         F.avg("_valid").alias("mean_concentration"),
     )
-    med = value_at_rank(rows, keys, "_valid", lower_median_rank, "_n", "median_concentration").drop("_n")
+    med = value_at_rank(rows, keys, "_valid", lower_median_rank, "_n", "median_concentration", materialized=True).drop("_n")
     return null_safe_join(agg, med, keys).select(*keys, "n_observations", "n_valid", "mean_concentration", "median_concentration")
 
 
@@ -165,13 +167,15 @@ def batch_affinity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     a = F.col("affinity")
     valid = a.isNotNull() & ~F.isnan(a) & ~a.isin(float("inf"), float("-inf"))
     keys = ["batch", "buffer_norm"]
-    rows = b.select("batch", normalize_label("buffer_conditions").alias("buffer_norm"), F.when(valid, a).alias("_valid"))
+    rows = materialize(
+        b.select("batch", normalize_label("buffer_conditions").alias("buffer_norm"), F.when(valid, a).alias("_valid"))
+    )
     agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("_valid").alias("n_valid"),
         F.count_if(F.col("_valid") <= AFFINITY_THRESHOLD).alias("n_at_or_below"),
     )
-    med = value_at_rank(rows, keys, "_valid", lower_median_rank, "_n", "median_affinity").drop("_n")
+    med = value_at_rank(rows, keys, "_valid", lower_median_rank, "_n", "median_affinity", materialized=True).drop("_n")
     return null_safe_join(agg, med, keys).select(*keys, "n_rows", "n_valid", "n_at_or_below", "median_affinity")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylake import tables as T
 from assaylake.operators import marts as M
+from assaylake.operators.ordering import materialize
 from assaylake.operators.runs import select_run, stamp_run
 from assaylake.plans import loads as L
 from assaylake.plans.marts import PK_COLUMNS
@@ -155,22 +156,23 @@ def refresh(
 
     if B.data_lines(binding_lines).isEmpty():
         raise B.EmptyInputError("binding input holds no data row")
-    T.checkpoint_root(spark)
-    checked = J.with_verdicts(documents.withColumn("run_id", F.lit(run_id).cast("long"))).checkpoint()
+    checked = materialize(J.with_verdicts(documents.withColumn("run_id", F.lit(run_id).cast("long"))))
     if checked.where(F.col("verdict") == "ok").isEmpty():
         raise NoAcceptedDocuments("no protein document passed validation")
     if measurements.isEmpty():
         raise L.EmptyMeasurementsError("measurement input has no rows")
 
-    written: dict[str, int] = {}
-    written["protein_binding"] = sink.replace(B.stage_bindings(binding_lines, run_id), f"{lake}/protein_binding")
-    sink.replace(B.malformed_lines(binding_lines), f"{lake}/binding_line_quarantine")
-    sink.replace(J.rejected(checked), f"{lake}/rejected_protein_documents")
-    written["protein_info"] = sink.replace(J.info_rows(checked), f"{lake}/protein_info")
-    written["protein_developability_metrics"] = sink.replace(
-        J.metric_rows(checked), f"{lake}/protein_developability_metrics"
-    )
-    written["in_vivo_measurements"] = sink.replace(stamp_run(measurements, run_id), f"{lake}/in_vivo_measurements")
+    parsed = materialize(B.parsed_lines(binding_lines))
+    staged = {
+        "protein_binding": B.stage_parsed(parsed, run_id),
+        "protein_info": J.info_rows(checked),
+        "protein_developability_metrics": J.metric_rows(checked),
+        "in_vivo_measurements": stamp_run(measurements, run_id),
+        "binding_line_quarantine": B.malformed_from_parsed(parsed),
+        "rejected_protein_documents": J.rejected(checked),
+    }
+    counts = sink.replace_all({f"{lake}/{name}": df for name, df in staged.items()})
+    written = {name: counts[f"{lake}/{name}"] for name in list(staged)[:4]}
 
     info = select_run(sink.read(spark, f"{lake}/protein_info"), run_id)
     metrics = select_run(sink.read(spark, f"{lake}/protein_developability_metrics"), run_id)
@@ -185,8 +187,8 @@ def refresh(
         ),
         "tissue_exposure_summary": M.tissue_exposure_summary(meas, run_id),
     }
-    for name, df in marts.items():
-        written[name] = sink.replace(df, f"{lake}/{name}")
+    counts = sink.replace_all({f"{lake}/{name}": df for name, df in marts.items()})
+    written.update({name: counts[f"{lake}/{name}"] for name in marts})
 
     done = spark.createDataFrame(
         [(name, run_id, n, f"{lake}/{name}") for name, n in written.items()],

@@ -65,6 +65,19 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def replace_all(tables: dict[str, DataFrame], max_parallel: int = 4) -> dict[str, int]:
+    """Replace several independent tables at once (name -> path is the dict key's path).
+
+    Each write is its own Spark job submitted from its own thread, so small writes overlap
+    instead of queueing; the cluster scheduler shares executors between them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = {path: pool.submit(replace, df, path) for path, df in tables.items()}
+        return {path: f.result() for path, f in futures.items()}
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by this module."""
     return spark.read.parquet(path)
