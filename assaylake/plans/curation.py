@@ -93,11 +93,16 @@ def sequence_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_table(spark: SparkSession, source: str, column: str, target: str, threshold: float = DEFAULT_THRESHOLD) -> int:
+    """The generic cleaner: copy rows of ``source`` whose ``column`` exceeds ``threshold``
+    into ``target`` (replacing it), leaving the source intact; returns rows written."""
+    sink.refuse_same_table(source, target)
+    return sink.replace(threshold_filter(spark.read.parquet(source), column, threshold), target)
+
+
 def _clean(spark: SparkSession, data_dir: str, table: str, column: str, threshold: float, lake: str | None, job: str) -> DataFrame:
-    source = T.table_path(data_dir, table)
     target = f"{T.job_lake(spark, job, lake)}/cleaned_{table}"
-    sink.refuse_same_table(source, target)
-    sink.replace(threshold_filter(spark.read.parquet(source), column, threshold), target)
+    clean_table(spark, T.table_path(data_dir, table), column, target, threshold)
     return sink.read(spark, target)
 
 
