@@ -39,10 +39,19 @@ def value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _without_match(per_key: DataFrame, keys: DataFrame, key: str = "protein_id") -> DataFrame:
+    """Rows of the aggregated ``per_key`` whose key is null or absent from ``keys``.
+
+    Written as a left join and a null test rather than an anti join, which the optimizer
+    would move below the aggregation: the lookup then runs on one row per key instead of
+    on every raw row, so a hot key is combined on the map side first.
+    """
+    flagged = per_key.join(keys.select(key, F.lit(True).alias("_matched")), key, "left")
+    return flagged.where(F.col("_matched").isNull()).drop("_matched")
+
+
 def _orphans(rows: DataFrame, registered: DataFrame, aggs: list) -> DataFrame:
-    # Aggregate per protein first (map-side combine), then look up the small per-protein result.
-    per_protein = rows.groupBy("protein_id").agg(*aggs)
-    return per_protein.join(registered, "protein_id", "left_anti")
+    return _without_match(rows.groupBy("protein_id").agg(*aggs), registered)
 
 
 def orphan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +84,8 @@ def untested_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
     per_protein = records.groupBy("protein_id").agg(
         F.min("run_id").alias("first_run_id"), F.count(F.lit(1)).alias("n_records")
     )
-    measured = _read(spark, data_dir, T.IN_VIVO_MEASUREMENTS).select("protein_id").distinct()
-    return per_protein.join(measured, "protein_id", "left_anti")
+    measured = _read(spark, data_dir, T.IN_VIVO_MEASUREMENTS).where(F.col("protein_id").isNotNull()).select("protein_id").distinct()
+    return _without_match(per_protein, measured)
 
 
 def duplicate_protein_keys(spark: SparkSession, data_dir: str) -> DataFrame:
