@@ -110,6 +110,12 @@ UNION ALL SELECT 'protein_master', count(*)::BIGINT FROM ({PROTEIN_MASTER})
 UNION ALL SELECT 'tissue_exposure_summary', count(*)::BIGINT FROM ({TISSUE_EXPOSURE_SUMMARY})
 """
 
+PK_SUMMARY_CORRECTED = f"""
+SELECT run_id, protein_id, tissue, timepoint, {_PK_STATS}
+FROM (SELECT * FROM in_vivo_measurements QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY recorded_at DESC) = 1)
+GROUP BY run_id, protein_id, tissue, timepoint
+"""
+
 TYPE_CHECKS = f"""
 SELECT 'in_vivo_measurements' AS table_name, 'date' AS column_name, run_id,
        count(*) FILTER (WHERE NOT {_blank('date')})::BIGINT AS n_checked,
@@ -479,4 +485,5 @@ BY_JOB = {
     "binding_row_ordinal": BINDING_ROW_ORDINAL,
     "binding_header_check": BINDING_HEADER_CHECK,
     "export_marts_to_database": PK_SUMMARY,
+    "pk_summary_corrected": PK_SUMMARY_CORRECTED,
 }
