@@ -38,13 +38,8 @@ def _batch_part(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def start_ingest(stream: DataFrame, table: str, rejected: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each micro-batch to the staged table, after checking each file's rows.
-
-    A file whose rows leave a required column empty (as a file with another schema would)
-    is listed in ``rejected`` and none of its rows are appended. Each batch writes to its
-    own ``batch_id`` folder with overwrite, so a replayed batch replaces itself.
-    """
+def ingest_writer(table: str, rejected: str):
+    """The per-batch writer of :func:`start_ingest` (idempotent for a given batch id)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         gaps = F.lit(False)
@@ -56,7 +51,17 @@ def start_ingest(stream: DataFrame, table: str, rejected: str, checkpoint: str,
         bad.write.mode("overwrite").parquet(_batch_part(rejected, batch_id))
         good.select(*MEASUREMENT_COLUMNS).write.mode("overwrite").parquet(_batch_part(table, batch_id))
 
-    return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+    return write
+
+
+def start_ingest(stream: DataFrame, table: str, rejected: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch to the staged table, after checking each file's rows.
+
+    A file whose rows leave a required column empty (as a file with another schema would)
+    is listed in ``rejected`` and none of its rows are appended. Each batch writes to its
+    own ``batch_id`` folder with overwrite, so a replayed batch replaces itself.
+    """
+    return _start(stream.writeStream.foreachBatch(ingest_writer(table, rejected)), checkpoint, trigger)
 
 
 def _start(writer, checkpoint: str, trigger: dict | None):
