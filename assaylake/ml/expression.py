@@ -3,7 +3,8 @@ properties, trained on proteins with measured metrics and used to score the rest
 
 Features are computed with Spark expressions: sequence length, the fraction of each of
 the twenty standard amino acids, molecular weight, isoelectric point and the structure
-type. A gradient-boosted tree regressor is fitted on a random 80% of labelled proteins;
+type. A random forest regressor (trees grown in parallel) is fitted on a random 80% of
+labelled proteins;
 the other 20% give the held-out error reported with every prediction.
 """
 
@@ -12,11 +13,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import normalize_label, normalize_sequence
+from assaylake.operators.ordering import materialize
 
 #: The twenty standard amino acids, by one-letter code.
 AMINO_ACIDS = "ACDEFGHIKLMNPQRSTVWY"
@@ -30,7 +32,7 @@ def protein_features(proteins: DataFrame) -> DataFrame:
         F.col("protein_id"),
         length.alias("seq_length"),
         *[
-            F.when(length > 0, (length - F.length(F.regexp_replace(seq, aa, ""))) / length)
+            F.when(length > 0, (length - F.length(F.translate(seq, aa, ""))) / length)
             .otherwise(F.lit(0.0))
             .alias(f"frac_{aa}")
             for aa in AMINO_ACIDS
@@ -46,11 +48,14 @@ def protein_features(proteins: DataFrame) -> DataFrame:
 FEATURES = ["seq_length", *[f"frac_{aa}" for aa in AMINO_ACIDS], "weight_f", "pi_f", "structure_vec"]
 
 
-def train_and_score(proteins: DataFrame, label: str = "expression_level_mg_L", seed: int = 11, max_iter: int = 20) -> DataFrame:
+def train_and_score(proteins: DataFrame, label: str = "expression_level_mg_L", seed: int = 11, num_trees: int = 40) -> DataFrame:
     """Fit on labelled rows, score every row; returns predictions with held-out RMSE and R²."""
     lab = F.col(label)
-    data = protein_features(
-        proteins.withColumn("label", F.when(lab.isNotNull() & ~F.isnan(lab) & ~lab.isin(float("inf"), float("-inf")), lab))
+    # Every pipeline stage passes over the features; compute them once.
+    data = materialize(
+        protein_features(
+            proteins.withColumn("label", F.when(lab.isNotNull() & ~F.isnan(lab) & ~lab.isin(float("inf"), float("-inf")), lab))
+        )
     )
     labelled = data.where(F.col("label").isNotNull())
     train, holdout = labelled.randomSplit([0.8, 0.2], seed=seed)
@@ -60,7 +65,7 @@ def train_and_score(proteins: DataFrame, label: str = "expression_level_mg_L", s
             StringIndexer(inputCol="structure", outputCol="structure_idx", handleInvalid="keep"),
             OneHotEncoder(inputCols=["structure_idx"], outputCols=["structure_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=4, seed=seed),
+            RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=8, seed=seed),
         ]
     )
     model = pipeline.fit(train)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.numbers import valid_non_negative
+from assaylake.operators.ordering import materialize
 
 N_BINS = 16
 
@@ -46,7 +47,8 @@ def profiles(measurements: DataFrame, min_measurements: int = 5) -> DataFrame:
 
 def cluster_profiles(measurements: DataFrame, k: int = 4, max_iter: int = 50, tol: float = 1e-4, seed: int = 3) -> DataFrame:
     """Each profiled protein with its cluster and distance to the cluster centre."""
-    prof = profiles(measurements).withColumn("features", array_to_vector("profile"))
+    # k-means passes over the profiles once per iteration; compute them once.
+    prof = materialize(profiles(measurements)).withColumn("features", array_to_vector("profile"))
     n = prof.count()
     if n == 0:
         return prof.select("protein_id", F.lit(None).cast("int").alias("cluster"), "n_measurements", "profile", F.lit(None).cast("double").alias("distance"))

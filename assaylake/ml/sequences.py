@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import normalize_sequence
+from assaylake.operators.ordering import materialize
 
 
 def distinct_sequences(records: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def near_duplicate_pairs(
     seed: int = 7,
 ) -> DataFrame:
     """Pairs of distinct sequences within ``max_edits`` edits of each other."""
-    seqs = distinct_sequences(records).withColumn("kmers", kmers("seq", k))
+    seqs = materialize(distinct_sequences(records)).withColumn("kmers", kmers("seq", k))
     tf = HashingTF(inputCol="kmers", outputCol="features", numFeatures=num_features, binary=True)
     # Both sides of the self-join read the vectors; keep them instead of hashing twice.
     vec = tf.transform(seqs).select("seq_id", "seq", "group_id", "n_proteins", "features").persist()
