@@ -10,6 +10,7 @@ from assaylake.functions.text import normalize_sequence
 from assaylake.operators import history as H
 from assaylake.operators.cleaning import DEFAULT_THRESHOLD, threshold_filter
 from assaylake.operators.dedupe import distinct_rows, latest_measurements, merge_latest
+from assaylake.operators.ordering import materialize
 from assaylake.operators.standardize import standardize_bindings as _std_bindings
 from assaylake.operators.standardize import standardize_measurements as _std_measurements
 from assaylake.sinks import tables as sink
@@ -69,10 +70,26 @@ def latest_protein_version(spark: SparkSession, data_dir: str, lake: str | None
 
 
 def protein_version_history(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
-    """Each protein's content versions across runs, with the run range each was valid for."""
-    path = f"{T.job_lake(spark, 'protein_version_history', lake)}/protein_version_history"
-    history = H.version_history(H.run_versions(_read(spark, data_dir, T.PROTEIN_RECORDS)))
-    sink.replace(history.select(*H.HISTORY_COLUMNS), path)
+    """Each protein's content versions across runs, with the run range each was valid for.
+
+    The history table lives in the lake with the list of runs merged so far. A first call
+    builds it from every staged run in one job; later calls merge each run not yet seen,
+    in ascending order, closing the versions it replaces. A rerun changes nothing.
+    """
+    root = T.job_lake(spark, "protein_version_history", lake)
+    path, done_path = f"{root}/protein_version_history", f"{root}/protein_version_history_runs"
+    records = _read(spark, data_dir, T.PROTEIN_RECORDS)
+    runs = records.select("run_id").distinct()
+    if not sink.exists(spark, path):
+        sink.replace(H.version_history(H.run_versions(records)).select(*H.HISTORY_COLUMNS), path)
+        sink.replace(runs, done_path)
+        return sink.read(spark, path)
+    done = sink.read(spark, done_path)
+    new_runs = [r[0] for r in runs.join(done, "run_id", "left_anti").orderBy("run_id").collect()]  # one row per run
+    for run in new_runs:
+        merged = materialize(H.merge_run_into_history(sink.read(spark, path), records.where(F.col("run_id") == run)))
+        sink.replace(merged.select(*H.HISTORY_COLUMNS), path)
+        sink.append(spark.range(1).select(F.lit(run).cast("long").alias("run_id")), done_path)
     return sink.read(spark, path)
 
 

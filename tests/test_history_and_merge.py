@@ -75,3 +75,35 @@ def test_merge_into_is_order_independent_and_idempotent(spark, tmp_path):
             MG.merge_into(spark, path, spark.createDataFrame(b, MEAS_SCHEMA), ["obs_id"], [F.col("recorded_at").desc()], buckets=4)
         got = sorted(tuple(r) for r in MG.read_current(spark, path, ["obs_id", "v", "recorded_at"]).collect())
         assert got == want
+
+
+def test_history_job_merges_only_new_runs(spark, tmp_path):
+    from assaylake.plans.curation import protein_version_history
+
+    recs = _records(spark)
+    first = str(tmp_path / "first")
+    recs.where(F.col("run_id") <= 3).write.parquet(f"{first}/protein_records.parquet")
+    lake = str(tmp_path / "lake")
+    protein_version_history(spark, first, lake=lake)
+    full = str(tmp_path / "full")
+    recs.write.parquet(f"{full}/protein_records.parquet")
+    merged = protein_version_history(spark, full, lake=lake)
+    again = protein_version_history(spark, full, lake=lake)
+    want = H.version_history(H.run_versions(recs))
+    assert _rows(merged, H.HISTORY_COLUMNS) == _rows(want, H.HISTORY_COLUMNS) == _rows(again, H.HISTORY_COLUMNS)
+
+
+def test_current_state_jobs_rerun_on_the_same_lake(spark, tmp_path):
+    from assaylake.plans.curation import latest_protein_version, measurement_corrections_upsert
+
+    d = str(tmp_path / "in")
+    _records(spark).write.parquet(f"{d}/protein_records.parquet")
+    t0 = datetime.datetime(2024, 1, 1)
+    rows = [(i % 7, float(i), t0 + datetime.timedelta(hours=i)) for i in range(30)]
+    spark.createDataFrame(rows, MEAS_SCHEMA).write.parquet(f"{d}/in_vivo_measurements.parquet")
+    lake = str(tmp_path / "lake")
+    first = _rows(latest_protein_version(spark, d, lake=lake), H.CURRENT_COLUMNS)
+    assert _rows(latest_protein_version(spark, d, lake=lake), H.CURRENT_COLUMNS) == first
+    once = sorted(tuple(r) for r in measurement_corrections_upsert(spark, d, lake=lake).collect())
+    twice = sorted(tuple(r) for r in measurement_corrections_upsert(spark, d, lake=lake).collect())
+    assert once == twice and len(once) == 7
