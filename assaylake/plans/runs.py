@@ -8,6 +8,7 @@ The lake holds the run ledger (``assay_runs``), staged tables, marts and the
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,15 +155,21 @@ def refresh(
     run_id = append_run(spark, ledger, version, commit)
     log.info("refresh registered run %d", run_id)
 
-    if B.data_lines(binding_lines).isEmpty():
+    # The three inputs are checked (and parsed once) in parallel jobs; nothing is replaced yet.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        lines_job = pool.submit(lambda: None if B.data_lines(binding_lines).isEmpty() else materialize(B.parsed_lines(binding_lines)))
+        docs_job = pool.submit(
+            lambda: materialize(J.with_verdicts(documents.withColumn("run_id", F.lit(run_id).cast("long"))))
+        )
+        meas_job = pool.submit(measurements.isEmpty)
+        parsed, checked, no_measurements = lines_job.result(), docs_job.result(), meas_job.result()
+    if parsed is None:
         raise B.EmptyInputError("binding input holds no data row")
-    checked = materialize(J.with_verdicts(documents.withColumn("run_id", F.lit(run_id).cast("long"))))
     if checked.where(F.col("verdict") == "ok").isEmpty():
         raise NoAcceptedDocuments("no protein document passed validation")
-    if measurements.isEmpty():
+    if no_measurements:
         raise L.EmptyMeasurementsError("measurement input has no rows")
 
-    parsed = materialize(B.parsed_lines(binding_lines))
     staged = {
         "protein_binding": B.stage_parsed(parsed, run_id),
         "protein_info": J.info_rows(checked),
