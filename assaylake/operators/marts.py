@@ -118,15 +118,21 @@ def tissue_exposure_summary(
 
     The median is an observed value whose rank is within ``n / accuracy`` of ceil(n/2).
     """
+    # The sketch gets an aggregation of its own: next to distinct counts, Spark's expanded
+    # plan would allocate one sketch per (group, distinct value) pair.
     median_aggs, median = approx_quantile_aggs(CONC, 0.5, accuracy, "median_concentration")
-    agg = measurements.groupBy(*EXPOSURE_KEYS).agg(
-        F.count_distinct("protein_id").alias("n_proteins"),
-        F.count_distinct("mouse_id").alias("n_mice"),
-        F.avg(CONC).alias("mean_concentration"),
-        *median_aggs,
+    sketched = measurements.groupBy(*EXPOSURE_KEYS).agg(F.avg(CONC).alias("mean_concentration"), *median_aggs)
+    sketched = sketched.select(*EXPOSURE_KEYS, "mean_concentration", median)
+    out = null_safe_join(_exposure_counts(measurements), sketched, EXPOSURE_KEYS)
+    return stamp_run(
+        out.select(*EXPOSURE_KEYS, "n_proteins", "n_mice", "mean_concentration", "median_concentration"), run_id
+    )
+
+
+def _exposure_counts(measurements: DataFrame) -> DataFrame:
+    return measurements.groupBy(*EXPOSURE_KEYS).agg(
+        F.count_distinct("protein_id").alias("n_proteins"), F.count_distinct("mouse_id").alias("n_mice")
     )
-    out = agg.select(*EXPOSURE_KEYS, "n_proteins", "n_mice", "mean_concentration", median)
-    return stamp_run(out, run_id)
 
 
 def tissue_exposure_exact(measurements: DataFrame, run_id: int) -> DataFrame:

@@ -169,6 +169,7 @@ def refresh(
         raise NoAcceptedDocuments("no protein document passed validation")
     if no_measurements:
         raise L.EmptyMeasurementsError("measurement input has no rows")
+    log.info("refresh run %d: inputs validated", run_id)
 
     staged = {
         "protein_binding": B.stage_parsed(parsed, run_id),
@@ -180,6 +181,7 @@ def refresh(
     }
     counts = sink.replace_all({f"{lake}/{name}": df for name, df in staged.items()})
     written = {name: counts[f"{lake}/{name}"] for name in list(staged)[:4]}
+    log.info("refresh run %d: staged tables written", run_id)
 
     info = select_run(sink.read(spark, f"{lake}/protein_info"), run_id)
     metrics = select_run(sink.read(spark, f"{lake}/protein_developability_metrics"), run_id)
@@ -196,6 +198,7 @@ def refresh(
     }
     counts = sink.replace_all({f"{lake}/{name}": df for name, df in marts.items()})
     written.update({name: counts[f"{lake}/{name}"] for name in marts})
+    log.info("refresh run %d: marts written", run_id)
 
     done = spark.createDataFrame(
         [(name, run_id, n, f"{lake}/{name}") for name, n in written.items()],
