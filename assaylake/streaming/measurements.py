@@ -87,13 +87,15 @@ def start_dedupe(stream: DataFrame, table: str, checkpoint: str, trigger: dict |
     return _start(writer, checkpoint, trigger)
 
 
-def start_latest(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_latest(
+    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, buckets: int = MG.DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Merge each batch into a current-state table keyed by ``obs_id``; later ``recorded_at`` wins,
-    whatever order rows arrive in."""
+    whatever order rows arrive in. ``buckets`` sets how finely the table is split for merges."""
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        MG.merge_into(spark, table, batch.select(*MEASUREMENT_COLUMNS), ["obs_id"], [F.col("recorded_at").desc()])
+        MG.merge_into(spark, table, batch.select(*MEASUREMENT_COLUMNS), ["obs_id"], [F.col("recorded_at").desc()], buckets)
 
     return _start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -102,14 +104,16 @@ PK_KEYS = ["run_id", *M.PK_KEYS]
 PK_COLUMNS = [*PK_KEYS, "n_observations", "mean_concentration", "std_concentration", "min_concentration", "max_concentration"]
 
 
-def start_pk_summary(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_pk_summary(
+    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, buckets: int = MG.DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Keep the all-runs pharmacokinetic summary current: a stateful aggregation whose
     updated groups are merged into the summary table after every batch."""
     spark = stream.sparkSession
     agg = stream.groupBy(*PK_KEYS).agg(*M.concentration_stats())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        MG.merge_into(spark, table, batch.withColumn("_batch", F.lit(batch_id)), PK_KEYS, [F.col("_batch").desc()])
+        MG.merge_into(spark, table, batch.withColumn("_batch", F.lit(batch_id)), PK_KEYS, [F.col("_batch").desc()], buckets)
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
@@ -121,7 +125,9 @@ def read_pk_summary(spark: SparkSession, table: str) -> DataFrame:
 ARRIVAL_KEYS = ["arrival_day", "tissue_norm"]
 
 
-def start_arrival_day_counts(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_arrival_day_counts(
+    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, buckets: int = MG.DEFAULT_BUCKETS
+) -> StreamingQuery:
     """Rows per arrival day, normalized tissue and observation, kept as running state.
 
     Streaming aggregations cannot count distinct values, so the state is kept one level
@@ -134,7 +140,9 @@ def start_arrival_day_counts(stream: DataFrame, table: str, checkpoint: str, tri
     agg = rows.groupBy(*ARRIVAL_KEYS, "obs_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        MG.merge_into(spark, table, batch.withColumn("_batch", F.lit(batch_id)), [*ARRIVAL_KEYS, "obs_id"], [F.col("_batch").desc()])
+        MG.merge_into(
+            spark, table, batch.withColumn("_batch", F.lit(batch_id)), [*ARRIVAL_KEYS, "obs_id"], [F.col("_batch").desc()], buckets
+        )
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
