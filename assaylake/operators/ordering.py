@@ -57,19 +57,40 @@ def value_at_rank(
     """Per group of ``keys``: the count of non-null ``value`` and the value at 1-based rank
     ``rank(n)`` in ascending order (NaN above every number).
 
+    Rows are range-partitioned on (keys, value) and sorted, so a group occupies a run of
+    consecutive partitions, however large it is. One small aggregation gives each group's
+    segment per partition (first position, size); cumulative segment sizes locate the
+    partition and position of the wanted rank, and that single row is picked.
+
     Groups without a non-null value are absent; join null-safe on ``keys`` to keep them.
     The input is materialized first unless ``materialized`` says the caller has done so.
     """
     vals = df.select(*keys, value).where(F.col(value).isNotNull())
     if not materialized:
         vals = materialize(vals)
-    indexed = global_index(vals, [*keys, value], "_idx")
-    firsts = indexed.groupBy(*keys).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias(count_col))
-    targets = firsts.select(
-        *keys, count_col, (F.col("_first") + rank(F.col(count_col)) - 1).alias("_target")
+    order = [F.col(c) for c in (*keys, value)]
+    tagged = (
+        vals.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .select(
+            *keys,
+            F.col(value).alias(out_col),
+            F.shiftright("_mid", _POS_BITS).alias("_pid"),
+            F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"),
+        )
+    )
+    segments = tagged.groupBy("_pid", *keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).withColumn(
+        count_col, F.sum("_n").over(Window.partitionBy(*keys))
+    )
+    k = rank(F.col(count_col))
+    targets = segments.where((k > F.col("_before")) & (k <= F.col("_before") + F.col("_n"))).select(
+        *keys, count_col, "_pid", (F.col("_start") + k - F.col("_before") - 1).alias("_pos")
     )
-    picked = indexed.select(F.col("_idx").alias("_target"), F.col(value).alias(out_col))
-    return targets.join(picked, "_target").drop("_target")
+    picked = tagged.select("_pid", "_pos", out_col)
+    return targets.join(picked, ["_pid", "_pos"]).drop("_pid", "_pos")
 
 
 def materialize(df: DataFrame) -> DataFrame:
