@@ -1,12 +1,14 @@
 """Order statistics without funnelling a group into one task.
 
-``global_index`` numbers rows 0..n-1 in a total order. Rows are range-partitioned on
-the order columns, so a hot key spreads over many partitions; each partition is sorted
-locally, and the only data gathered in one place is one row per partition (its size),
-which is what makes the offsets broadcast safe at any scale.
+Both operators range-partition rows on their order columns and sort each partition, so a
+hot key spreads over many partitions and no task holds more than its share.
 
-``value_at_rank`` builds on it: the k-th smallest value of every group is the row whose
-global index equals the group's first index plus k - 1.
+``global_index`` numbers rows 0..n-1 in a total order: the only data gathered in one place
+is one row per partition (its size), which is what makes the offsets broadcast safe at
+any scale.
+
+``value_at_rank`` finds the k-th smallest value of every group from the group's segments
+(one per partition it spans) and picks that one row.
 """
 
 from __future__ import annotations
