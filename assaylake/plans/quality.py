@@ -220,10 +220,13 @@ def quarantine_bad_measurements(spark: SparkSession, data_dir: str, lake: str |
     registered = C.registered_proteins(_read(spark, data_dir, T.PROTEIN_RECORDS))
     ledger = _read(spark, data_dir, T.ASSAY_RUNS).select("run_id").distinct()
     tagged = classify_measurements(meas, registered, ledger).select(*meas.columns, "reason")
-    sink.replace(tagged.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean_in_vivo_measurements")
-    sink.replace(
-        tagged.where(F.col("reason").isNotNull()).select("obs_id", "recorded_at", "run_id", "reason"),
-        f"{root}/quarantined_in_vivo_measurements",
+    sink.replace_all(
+        {
+            f"{root}/clean_in_vivo_measurements": tagged.where(F.col("reason").isNull()).drop("reason"),
+            f"{root}/quarantined_in_vivo_measurements": tagged.where(F.col("reason").isNotNull()).select(
+                "obs_id", "recorded_at", "run_id", "reason"
+            ),
+        }
     )
     return sink.read(spark, f"{root}/quarantined_in_vivo_measurements")
 
