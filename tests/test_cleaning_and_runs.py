@@ -95,3 +95,14 @@ def test_refresh_then_bad_input_leaves_previous_tables(spark, tmp_path):
     assert set(done.values()) == {3}
     outputs = spark.read.parquet(f"{lake}/run_outputs")
     assert sorted({r.run_id for r in outputs.collect()}) == [1, 3]
+
+
+def test_every_measurement_lands_in_exactly_one_table(spark, tmp_path, sf_small):
+    from assaylake.plans.quality import quarantine_bad_measurements
+
+    lake = str(tmp_path / "lake")
+    quarantined = quarantine_bad_measurements(spark, sf_small, lake=lake)
+    clean = spark.read.parquet(f"{lake}/clean_in_vivo_measurements")
+    total = spark.read.parquet(f"{sf_small}/in_vivo_measurements.parquet").count()
+    assert clean.count() + quarantined.count() == total
+    assert quarantined.where("reason IS NULL").count() == 0
