@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.sources.binding_csv import read_csv_lines
+
 VERDICTS = ["invalid_json", "missing_proteins_key", "empty_proteins", "missing_metrics", "ok"]
 METRICS_FIELD = "developability_metrics"
 METRIC_FIELDS = ["aggregation_score", "stability_score", "expression_level_mg_L"]
@@ -118,3 +120,18 @@ def read_documents(spark: SparkSession, path: str | list[str], run_id: int) -> D
         F.lit(run_id).cast("long").alias("run_id"),
         F.col("value").alias("body"),
     )
+
+
+def read_document_lines(spark: SparkSession, path: str | list[str], run_id: int) -> DataFrame:
+    """Read JSON Lines files, one document per line, into ``(doc_name, run_id, body)``.
+
+    Unlike one-document files, a large JSON Lines file is split across many tasks. A
+    document is named ``<file name>:<line number>``; line numbers are counted within each
+    split and shifted by the sizes of the file's earlier splits. Empty lines are skipped.
+    """
+    lines = read_csv_lines(spark, path)
+    return lines.where(F.col("line") != "").select(
+        F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("doc_name"),
+        F.lit(run_id).cast("long").alias("run_id"),
+        F.col("line").alias("body"),
+    )

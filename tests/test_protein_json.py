@@ -106,3 +106,11 @@ def test_read_documents_from_files(spark, tmp_path):
     df = J.read_documents(spark, str(tmp_path), 3)
     got = {r.doc_name: (r.run_id, r.body) for r in df.collect()}
     assert got == {n: (3, DOCS[n]) for n in ("ok.json", "pretty.json", "empty_array.json")}
+
+
+def test_read_document_lines(spark, tmp_path):
+    names = ["ok.json", "truncated.json", "empty_array.json"]
+    (tmp_path / "docs.jsonl").write_text("\n".join(DOCS[n] for n in names) + "\n\n")
+    docs = J.read_document_lines(spark, str(tmp_path / "docs.jsonl"), 4)
+    got = {r.doc_name: (r.verdict, r.n_records) for r in J.document_verdicts(docs).collect()}
+    assert got == {f"docs.jsonl:{i + 1}": python_verdict(DOCS[n])[:2] for i, n in enumerate(names)}
