@@ -8,6 +8,7 @@ The lake holds the run ledger (``assay_runs``), staged tables, marts and the
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +112,7 @@ def record_run_outputs(spark: SparkSession, data_dir: str, run_id: int = 48, lak
         raise UnknownRunError(f"run {run_id} is not in the run ledger")
     root = T.job_lake(spark, "record_run_outputs", lake)
     entries = run_outputs(spark, {n: T.table_path(data_dir, n) for n in STAGED_FOR_OUTPUTS}, run_id)
-    batch = spark.range(1).select(F.uuid().alias("b")).first()[0]
+    batch = uuid.uuid4().hex
     sink.append(entries.withColumn("output_batch", F.lit(batch)), f"{root}/run_outputs")
     return sink.read(spark, f"{root}/run_outputs").where(F.col("output_batch") == batch).drop("output_batch")
 
