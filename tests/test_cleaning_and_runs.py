@@ -106,3 +106,17 @@ def test_every_measurement_lands_in_exactly_one_table(spark, tmp_path, sf_small)
     total = spark.read.parquet(f"{sf_small}/in_vivo_measurements.parquet").count()
     assert clean.count() + quarantined.count() == total
     assert quarantined.where("reason IS NULL").count() == 0
+
+
+def test_record_run_outputs_counts_and_refuses_unknown_runs(spark, tmp_path, sf_small):
+    from assaylake.plans.runs import UnknownRunError, record_run_outputs
+
+    lake = str(tmp_path / "lake")
+    rows = {r.table_name: r for r in record_run_outputs(spark, sf_small, run_id=48, lake=lake).collect()}
+    assert set(rows) == {"protein_records", "binding_assays", "in_vivo_measurements"}
+    for name, r in rows.items():
+        want = spark.read.parquet(f"{sf_small}/{name}.parquet").where("run_id = 48").count()
+        assert (r.run_id, r.n_rows) == (48, want)
+    with pytest.raises(UnknownRunError):
+        record_run_outputs(spark, sf_small, run_id=4800, lake=lake)
+    assert spark.read.parquet(f"{lake}/run_outputs").count() == 3
