@@ -42,7 +42,7 @@ def test_calendar_dates(spark):
     assert got == {s: python_date(s) for s in DATES}
 
 
-LABELS = ["Liver", " liver ", "liver ", " ", "", None, "TUMOUR", "tumor\t\n", "bone marrow"]
+LABELS = ["Liver", " liver ", "liver\u00a0", "\u00a0", "", None, "TUMOUR", "tumor\t\n", "bone marrow", "\u3000lung\u2009"]
 
 
 def test_labels_and_blanks(spark):
