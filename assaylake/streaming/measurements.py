@@ -190,7 +190,8 @@ def start_sample_day_windows(
             counted = tagged.where(~F.col("_late")).groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("n_rows"))
             counted.write.mode("overwrite").parquet(_batch_part(f"{lake}/sample_day_window_counts", batch_id))
             seen = tagged.agg(F.max("sample_day").alias("max_day")).select(F.lit(batch_id).alias("batch_id"), "max_day")
-            seen.write.mode("overwrite").parquet(_batch_part(marks, batch_id).replace(f"/batch_id={batch_id}", f"/b={batch_id}"))
+            # Folder key differs from the batch_id column so both can be read back together.
+            seen.write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
         finally:
             tagged.unpersist()
 

@@ -72,3 +72,43 @@ def test_latest_and_dedupe_streams(spark, tmp_path):
     assert cur == {0: 0.0, 1: 9.0, 2: 2.0, 3: 3.0}
     _run(SM.start_dedupe(SM.measurement_stream(spark, landing), str(tmp_path / "dd"), str(tmp_path / "cp2")))
     assert spark.read.parquet(str(tmp_path / "dd")).count() == 5
+
+
+def _dated_rows():
+    t0 = datetime.datetime(2025, 3, 1)
+    dates = ["03/01/2025", "03/02/2025", "1/1/25", "2025-03-05", "bad", None, "02/20/2025"]
+    return [
+        (i, "P1-DM1", "M1", dates[i % len(dates)], "liver", 24, "P1", "DM1", 1.0, 1, t0 + datetime.timedelta(hours=i))
+        for i in range(40)
+    ]
+
+
+def test_sample_day_windows_count_every_dated_row(spark, tmp_path):
+    landing, lake, cp = str(tmp_path / "landing"), str(tmp_path / "lake"), str(tmp_path / "cp")
+    rows = _dated_rows()
+    _land(spark, landing, rows[:20])
+    _run(SM.start_sample_day_windows(SM.measurement_stream(spark, landing), lake, cp, lateness_days=100000))
+    _land(spark, landing, rows[20:])
+    _run(SM.start_sample_day_windows(SM.measurement_stream(spark, landing), lake, cp, lateness_days=100000))
+    from assaylake.functions.dates import parse_calendar_date
+
+    batch = spark.createDataFrame(rows, SCHEMA).select(parse_calendar_date("date").alias("d")).where("d IS NOT NULL")
+    want = {r.d: r["count"] for r in batch.groupBy("d").count().collect()}
+    got = {r.window_start: r.n_rows for r in SM.read_sample_day_windows(spark, lake).collect()}
+    assert got == want
+    late = spark.read.parquet(f"{lake}/late_measurements")
+    assert late.count() == sum(1 for r in rows if r[3] in ("bad", None))
+
+
+def test_sample_day_windows_route_late_rows_aside(spark, tmp_path):
+    landing, lake, cp = str(tmp_path / "landing"), str(tmp_path / "lake"), str(tmp_path / "cp")
+    rows = _dated_rows()
+    _land(spark, landing, [r for r in rows if r[3] == "2025-03-05"])
+    _run(SM.start_sample_day_windows(SM.measurement_stream(spark, landing), lake, cp, lateness_days=3))
+    _land(spark, landing, [r for r in rows if r[3] != "2025-03-05"])
+    _run(SM.start_sample_day_windows(SM.measurement_stream(spark, landing), lake, cp, lateness_days=3))
+    counted = sum(r.n_rows for r in SM.read_sample_day_windows(spark, lake).collect())
+    late = spark.read.parquet(f"{lake}/late_measurements").collect()
+    assert counted + len(late) == len(rows)
+    # Rows sampled more than three days before 2025-03-05 arrived after that date was seen.
+    assert {str(r.sample_day) for r in late if r.sample_day} == {"2025-01-01", "2025-03-01", "2025-02-20"}
