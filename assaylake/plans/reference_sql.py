@@ -440,6 +440,14 @@ SELECT file_name, n_data_rows,
 FROM h, r
 """
 
+BINDING_AFFINITY_DRIFT = f"""
+SELECT protein_id, date_trunc('month', {_cal_date('experiment_date')})::DATE AS experiment_month,
+       count(*)::BIGINT AS n_experiments,
+       count(*) FILTER (WHERE NOT isnan(affinity) AND NOT isinf(affinity))::BIGINT AS n_valid,
+       quantile_disc(affinity, 0.5) FILTER (WHERE NOT isnan(affinity) AND NOT isinf(affinity)) AS median_affinity
+FROM {_DISTINCT_BINDINGS} GROUP BY 1, 2
+"""
+
 #: Reference statement per job name.
 BY_JOB = {
     "pk_summary": PK_SUMMARY,
@@ -486,4 +494,5 @@ BY_JOB = {
     "binding_header_check": BINDING_HEADER_CHECK,
     "export_marts_to_database": PK_SUMMARY,
     "pk_summary_corrected": PK_SUMMARY_CORRECTED,
+    "binding_affinity_drift": BINDING_AFFINITY_DRIFT,
 }

@@ -14,6 +14,7 @@ from assaylake.operators.dedupe import distinct_rows, latest_measurements, lates
 from assaylake.operators.ordering import lower_median_rank, materialize, null_safe_join, value_at_rank
 from assaylake.operators.quantiles import approx_quantile_aggs
 from assaylake.operators.runs import select_run
+from assaylake.operators.standardize import standardize_bindings
 
 CONC = M.CONC
 BINDING_ROW_ID = ["run_id", "file_name", "line_no"]
@@ -257,3 +258,21 @@ def run_to_run_pk_diff(spark: SparkSession, data_dir: str, run_a: int = 47, run_
         "mean_b",
         status.alias("status"),
     )
+
+
+def binding_affinity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per protein and experiment month: experiments, valid affinities and their lower median.
+
+    Distinct binding rows are used; the month comes from the parsed experiment date (null
+    when it does not parse); valid affinities are finite. Comparing months shows drift
+    between batches and buffers over time.
+    """
+    std = standardize_bindings(_distinct_bindings(spark, data_dir))
+    keys = ["protein_id", "experiment_month"]
+    rows = materialize(
+        std.select("protein_id", F.trunc("experiment_day", "month").alias("experiment_month"), F.col("affinity").alias("_valid"))
+    )
+    agg = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_experiments"), F.count("_valid").alias("n_valid"))
+    med = value_at_rank(rows, keys, "_valid", lower_median_rank, "_n", "median_affinity", materialized=True).drop("_n")
+    return null_safe_join(agg, med, keys).select(*keys, "n_experiments", "n_valid", "median_affinity")
+
