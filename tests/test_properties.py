@@ -37,3 +37,27 @@ def test_global_index_follows_the_sort_order(spark, data):
     df = spark.createDataFrame(data, "f string, n bigint").repartition(3)
     got = [(r.f, r.n) for r in sorted(global_index(df, ["f", "n"], "i").collect(), key=lambda r: r.i)]
     assert got == sorted(data)
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"x1.-')), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(st.lists(field_text, min_size=1, max_size=5), min_size=1, max_size=15))
+def test_csv_fields_round_trip_through_pythons_writer(spark, records):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from assaylake.sources.binding_csv import split_fields
+
+    lines = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(rec)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == next(csv.reader([line])), line
