@@ -146,3 +146,15 @@ def test_approx_median_places_nan_above_numbers(spark):
     aggs, final = approx_quantile_aggs("v", 0.5, 10000, "m")
     out = {r.g: r.m for r in df.groupBy("g").agg(*aggs).select("g", final).collect()}
     assert math.isnan(out[1]) and out[2] == 10.0 and out[3] == float("inf") and out[4] is None
+
+
+def test_range_partitioning_spreads_a_hot_group_over_tasks(spark):
+    # value_at_rank and global_index range-partition on (keys, value); a group holding a third
+    # of all rows must span several partitions instead of landing in one task.
+    from pyspark.sql import functions as F
+
+    rows = [("hot" if i % 3 == 0 else f"g{i % 50}", float(i)) for i in range(30000)]
+    df = spark.createDataFrame(rows, "g string, v double").repartitionByRange(8, "g", "v")
+    per_part = df.where("g = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_part) >= 3
+    assert max(r["count"] for r in per_part) < 10000
