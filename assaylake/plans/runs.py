@@ -130,11 +130,17 @@ def incremental_pk_summary(spark: SparkSession, data_dir: str, first_through: in
     path = f"{T.job_lake(spark, 'incremental_pk_summary', lake)}/pk_summary_all_runs"
     meas = T.read_table(spark, data_dir, T.IN_VIVO_MEASUREMENTS)
     base = M.pk_stats(meas.where(F.col("run_id") <= first_through), ["run_id", *M.PK_KEYS])
-    sink.append(base.select(*PK_ALL_RUNS_COLUMNS), path)
+    sink.append(base.select(*PK_ALL_RUNS_COLUMNS), path, ["run_id"])
     later = [r[0] for r in meas.where(F.col("run_id") > first_through).select("run_id").distinct().orderBy("run_id").collect()]
-    for r in later:
-        sink.append(M.pk_stats(select_run(meas, r), ["run_id", *M.PK_KEYS]).select(*PK_ALL_RUNS_COLUMNS), path)
-    return sink.read(spark, path).select(*PK_ALL_RUNS_COLUMNS)
+    for r in later:  # one entry per run
+        sink.append(M.pk_stats(select_run(meas, r), ["run_id", *M.PK_KEYS]).select(*PK_ALL_RUNS_COLUMNS), path, ["run_id"])
+    return read_run_partitioned(spark, path, PK_ALL_RUNS_COLUMNS)
+
+
+def read_run_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A table partitioned by run folder, with ``run_id`` back as a bigint in ``columns`` order."""
+    df = sink.read(spark, path)
+    return df.select(*[F.col(c).cast("long").alias(c) if c == "run_id" else F.col(c) for c in columns])
 
 
 MART_TABLES = ["pk_summary", "protein_master", "tissue_exposure_summary"]

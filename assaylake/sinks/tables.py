@@ -46,9 +46,12 @@ def replace(df: DataFrame, path: str) -> int:
     return _write(df, path, "overwrite")
 
 
-def append(df: DataFrame, path: str) -> int:
-    """Append ``df`` to the table at ``path``, creating it when absent; returns rows written."""
-    return _write(df, path, "append")
+def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Append ``df`` to the table at ``path``, creating it when absent; returns rows written.
+
+    With ``partition_by`` the rows go to their partition folders, leaving others untouched.
+    """
+    return _write(df, path, "append", partition_by)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:
