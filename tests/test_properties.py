@@ -13,7 +13,7 @@ values = st.one_of(st.none(), st.just(float("nan")), st.floats(-1e6, 1e6, allow_
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), values), min_size=1, max_size=60)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=rows, q=st.sampled_from([0.1, 0.5, 0.9, 1.0]))
 def test_value_at_rank_is_the_kth_smallest(spark, data, q):
     df = spark.createDataFrame(data, "g string, v double")
@@ -31,7 +31,7 @@ def test_value_at_rank_is_the_kth_smallest(spark, data, q):
         assert (math.isnan(v) and math.isnan(want)) or v == want
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=st.lists(st.tuples(st.text("xyz", min_size=1, max_size=2), st.integers(1, 50)), min_size=1, max_size=80, unique=True))
 def test_global_index_follows_the_sort_order(spark, data):
     df = spark.createDataFrame(data, "f string, n bigint").repartition(3)
@@ -42,7 +42,7 @@ def test_global_index_follows_the_sort_order(spark, data):
 field_text = st.text(alphabet=st.sampled_from(list('ab ,"x1.-')), max_size=8)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(records=st.lists(st.lists(field_text, min_size=1, max_size=5), min_size=1, max_size=15))
 def test_csv_fields_round_trip_through_pythons_writer(spark, records):
     import csv
