@@ -22,9 +22,14 @@ DEFAULT_BUCKETS = 64
 
 
 def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    """Remove a staging folder this merge created; where the session exposes no file
+    system handle the uniquely named folder is left in place."""
+    try:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+    except Exception:  # no JVM gateway in this session
+        return
 
 
 def merge_into(

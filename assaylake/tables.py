@@ -49,15 +49,17 @@ def job_lake(spark: SparkSession, job: str, lake: str | None = None) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Set by the cluster; when it is unset (as in a local test session) a folder under
-    the lake root is used and registered with the SparkContext.
+    Read from the session; a SparkContext checkpoint folder set by the caller is used
+    next. Only when neither is set (as in a local test session) does a folder under the
+    lake root serve instead.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext handle
+        current = None
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = f"{lake_root(spark)}/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    return f"{lake_root(spark)}/_checkpoints"
