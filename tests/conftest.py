@@ -21,6 +21,14 @@ def data_root() -> str:
     return root
 
 
+def folder_or_skip(name: str) -> str:
+    """``$TEST_DATA_DIR/<name>``, skipping the test when that folder is not there."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"{name} tables are not available")
+    return path
+
+
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="assaylake-tests-")

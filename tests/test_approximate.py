@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
-from conftest import data_root, duckdb_rows
+from conftest import duckdb_rows, folder_or_skip
 
 from assaylake.plans import marts, reports
 
@@ -41,7 +40,7 @@ def _check(values, v, q, tol):
 
 @pytest.mark.parametrize("folder", _folders())
 def test_approx_distinct_mice_within_five_percent(spark, folder):
-    d = os.path.join(data_root(), folder)
+    d = folder_or_skip(folder)
     exact = dict(duckdb_rows(d, "SELECT tissue, count(DISTINCT mouse_id) FROM in_vivo_measurements GROUP BY tissue"))
     for r in reports.approx_distinct_mice_per_tissue(spark, d).collect():
         e = exact[r.tissue]
@@ -51,7 +50,7 @@ def test_approx_distinct_mice_within_five_percent(spark, folder):
 
 @pytest.mark.parametrize("folder", _folders())
 def test_approx_quantiles_ranks(spark, folder):
-    d = os.path.join(data_root(), folder)
+    d = folder_or_skip(folder)
     groups = _groups(d, "payload", "AND NOT isnan(concentration_ug_ml)")
     for r in reports.approx_concentration_quantiles(spark, d).collect():
         vals = groups.get((r.payload,), [])
@@ -66,7 +65,7 @@ def test_approx_quantiles_ranks(spark, folder):
 
 @pytest.mark.parametrize("folder", _folders())
 def test_approx_median_pk_ranks(spark, folder):
-    d = os.path.join(data_root(), folder)
+    d = folder_or_skip(folder)
     groups = _groups(d, "run_id, protein_id, tissue, timepoint")
     for r in reports.approx_median_pk(spark, d).collect():
         vals = groups.get((r.run_id, r.protein_id, r.tissue, r.timepoint), [])
@@ -78,7 +77,7 @@ def test_approx_median_pk_ranks(spark, folder):
 
 @pytest.mark.parametrize("folder", _folders())
 def test_exposure_median_ranks(spark, folder):
-    d = os.path.join(data_root(), folder)
+    d = folder_or_skip(folder)
     groups = _groups(d, "tissue, payload", "AND run_id = 48")
     for r in marts.tissue_exposure_summary(spark, d).collect():
         vals = groups.get((r.tissue, r.payload), [])
