@@ -234,3 +234,54 @@ def full_refresh(
         version=version,
         commit=commit,
     )
+
+
+REFRESH_TABLES = [
+    "protein_binding",
+    "protein_info",
+    "protein_developability_metrics",
+    "in_vivo_measurements",
+    "pk_summary",
+    "protein_master",
+    "tissue_exposure_summary",
+]
+
+
+def run_completeness(spark: SparkSession, lake: str) -> DataFrame:
+    """Audit a refreshed lake: per ledger run, its completion record and what the lake holds.
+
+    ``completed`` is true when the run has completion entries; ``rows_recorded`` sums their
+    row counts and ``rows_present`` counts the run's rows in the lake's staged tables and
+    marts now. ``current`` is true when those agree (tables that are replaced keep only
+    their latest run, so earlier complete runs show as not current).
+    """
+    ledger = sink.read(spark, ledger_path(lake)).select("run_id", "start_date_time")
+    present = None
+    for name in REFRESH_TABLES:
+        path = f"{lake}/{name}"
+        if not sink.exists(spark, path):
+            continue
+        part = spark.read.parquet(path).select(F.col("run_id").cast("long").alias("run_id"))
+        present = part if present is None else present.unionByName(part)
+    if present is None:
+        present = spark.createDataFrame([], "run_id bigint")
+    present = present.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_present"))
+    outputs_path = f"{lake}/run_outputs"
+    if sink.exists(spark, outputs_path):
+        recorded = spark.read.parquet(outputs_path).groupBy(F.col("run_id").cast("long").alias("run_id")).agg(
+            F.count(F.lit(1)).alias("n_tables_recorded"), F.sum("n_rows").alias("rows_recorded")
+        )
+    else:
+        recorded = spark.createDataFrame([], "run_id bigint, n_tables_recorded bigint, rows_recorded bigint")
+    out = ledger.join(recorded, "run_id", "left").join(present, "run_id", "left")
+    rows_present = F.coalesce("rows_present", F.lit(0)).cast("long")
+    rows_recorded = F.coalesce("rows_recorded", F.lit(0)).cast("long")
+    return out.select(
+        F.col("run_id").cast("long").alias("run_id"),
+        "start_date_time",
+        F.col("n_tables_recorded").isNotNull().alias("completed"),
+        F.coalesce("n_tables_recorded", F.lit(0)).cast("long").alias("n_tables_recorded"),
+        rows_recorded.alias("rows_recorded"),
+        rows_present.alias("rows_present"),
+        (F.col("n_tables_recorded").isNotNull() & (rows_recorded == rows_present)).alias("current"),
+    )

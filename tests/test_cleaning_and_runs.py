@@ -95,6 +95,8 @@ def test_refresh_then_bad_input_leaves_previous_tables(spark, tmp_path):
     assert set(done.values()) == {3}
     outputs = spark.read.parquet(f"{lake}/run_outputs")
     assert sorted({r.run_id for r in outputs.collect()}) == [1, 3]
+    audit = {r.run_id: (r.completed, r.current) for r in R.run_completeness(spark, lake).collect()}
+    assert audit == {1: (True, False), 2: (False, False), 3: (True, True)}
 
 
 def test_every_measurement_lands_in_exactly_one_table(spark, tmp_path, sf_small):
