@@ -109,8 +109,10 @@ def run_outputs(spark: SparkSession, tables: dict[str, str], run_id: int) -> Dat
     )
 
 
-def record_run_outputs(spark: SparkSession, data_dir: str, run_id: int = 48, lake: str | None = None) -> DataFrame:
-    """Append one completion entry per staged table for run ``run_id``; fail for unknown runs."""
+def record_run_outputs(spark: SparkSession, data_dir: str, run_id: int | None = None, lake: str | None = None) -> DataFrame:
+    """Append one completion entry per staged table for run ``run_id`` (the latest run of the
+    ledger when not given); fail for runs missing from the ledger."""
+    run_id = T.latest_run(spark, data_dir) if run_id is None else run_id
     ledger = T.read_table(spark, data_dir, T.ASSAY_RUNS)
     if ledger.where(F.col("run_id") == run_id).isEmpty():
         raise UnknownRunError(f"run {run_id} is not in the run ledger")

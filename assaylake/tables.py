@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Staged and raw tables of the assay domain, one Parquet dataset each.
 ASSAY_RUNS = "assay_runs"
@@ -28,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def latest_run(spark: SparkSession, data_dir: str) -> int:
+    """The largest run id in the run ledger of ``data_dir`` (0 when the ledger is empty)."""
+    top = read_table(spark, data_dir, ASSAY_RUNS).select(F.max("run_id")).first()[0]
+    return 0 if top is None else int(top)
+
+
 def lake_root(spark: SparkSession) -> str:
     """Root folder for written tables: ``assaylake.lake.dir`` or the SQL warehouse.
 
