@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm import exact_dedup, near_duplicates, packing, token_counts, token_files
+from assaylake.llm import exact_dedup, language, near_duplicates, packing, token_counts, token_files
 from assaylake.tables import checkpoint_root, read_table
 
 DOCUMENTS = "documents"
@@ -55,6 +55,14 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return token_counts.token_counts(read_table(spark, data_dir, DOCUMENTS), tokenizer, limit=2048)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from a model that never saw the held-out quarter."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    model = language.fit_on(docs.where(~language.held_out(F.col("doc_id"))))
+    labelled = language.identify_languages(docs, model)
+    return labelled.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as training sequences of at most 1,024 tokens; one row per piece."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
