@@ -1,10 +1,10 @@
 """Exact deduplication by content, in DataFrame operations only.
 
-Texts are grouped by a 128-bit hash of their normalised content. Texts of groups with more
-than one member are then compared byte for byte: grouping by hash and text keeps apart what
-merely shares a hash, and copies collapse before they are shuffled. The comparison ends in
-one narrow row per content, which is joined back to the documents, so a content that holds
-a third of all rows meets no single task.
+Texts are grouped by a 128-bit hash of their normalised content, and compared byte for byte
+within a group: grouping by hash and text keeps apart what merely shares a hash. Each task
+collapses its copies before the shuffle, and the comparison ends in one narrow row per
+repeated content, which is joined back to the documents, so a content that holds a third of
+all rows meets no single task.
 """
 
 from __future__ import annotations
@@ -36,13 +36,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = raw.select("doc_id", F.length("raw").alias("chars"), without_white_space(F.col("raw")).alias("content"))
     texts = texts.withColumn("hash", F.unhex(F.md5("content")))
     narrow = texts.select("doc_id", "hash", F.sha2("content", 256).alias("text_sha256"))
-    repeated = texts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
     # Named so that the smallest struct is the row that stays.
     rank = F.struct(F.col("doc_id").isNull(), -F.col("chars"), F.col("doc_id"))
     contents = (
-        texts.join(repeated, "hash", "left_semi")
-        .groupBy("hash", "content")
+        texts.groupBy("hash", "content")
         .agg(F.min(rank).alias("best"), F.count(F.lit(1)).alias("group_size"))
+        .where("group_size > 1")
         .select(
             "hash",
             F.sha2("content", 256).alias("text_sha256"),

@@ -10,20 +10,32 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.llm import exact_dedup, language, near_duplicates, packing, token_counts, token_files
+from assaylake.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    language,
+    near_duplicates,
+    packing,
+    personal_data,
+    token_counts,
+    token_files,
+)
 from assaylake.tables import checkpoint_root, read_table
 
 DOCUMENTS = "documents"
+BENCHMARK = "benchmark"
+CONVERSATIONS = "conversations"
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def _crc32_of(ids: str):
+def _crc32_of(ids: str) -> Column:
     return F.crc32(F.col(ids)).alias("ids_crc32")
 
 
@@ -32,6 +44,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS), shingle_words=4, max_bits=4)
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation that begins no longer one, as a training text."""
+    return chat.format_chats(read_table(spark, data_dir, CONVERSATIONS))
+
+
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, read them back and report each document's ids.
 
@@ -49,6 +66,11 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, DOCUMENTS))
 
 
+def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the passages' places."""
+    return decontamination.benchmark_passages(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
@@ -68,3 +90,25 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = packing.pack_documents(read_table(spark, data_dir, DOCUMENTS), tokenizer, end_id=0, size=1024)
     return pieces.select("doc_id", "start", "length", _crc32_of("ids"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document.
+
+    ``n_*`` and ``base_sha256`` cover what the rules for fixed forms find, ``spans`` adds what
+    patterns discovered. Spans are written ``kind:start:end`` and joined by commas.
+    """
+    found = personal_data.find_personal_data(read_table(spark, data_dir, DOCUMENTS))
+    base = F.filter("spans", lambda span: span["by_rule"])
+    counts = [_count_of(base, kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans")
+    )
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def _written(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")

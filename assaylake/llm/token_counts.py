@@ -31,8 +31,9 @@ def frequent_pieces(docs: DataFrame, text_col: str = "text", keep: int = FREQUEN
         F.explode(F.split(F.col(text_col), " ")).alias("piece"),
     ).where(F.length("piece").between(1, CACHE_PIECE_CHARS))
     parts = pieces.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(piece, {SKETCH_ITEMS})").alias("sketch"))
-    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_ITEMS})").alias("sketch"))
-    top = merged.where("sketch IS NOT NULL").select(F.expr(f"approx_top_k_estimate(sketch, {keep})").alias("top")).first()
+    # Grouped by a constant: an ungrouped aggregate fails on partitions without a sketch.
+    merged = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_ITEMS})").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {keep})").alias("top")).first()
     return [entry["item"] for entry in top["top"]] if top and top["top"] else []
 
 
@@ -41,10 +42,9 @@ def token_counter(docs: DataFrame, tokenizer_path: str, text_col: str = "text")
 
     tokens = encoder(tokenizer_path)
     lead = " " if tokens.keeps_spaces else ""
-    known = {}
-    if docs.select(F.lit(1)).limit(1).count():
-        frequent = frequent_pieces(docs, text_col)
-        known = {p: len(e) for p, e in zip(frequent, tokens.tokenizer.encode_batch([lead + p for p in frequent], add_special_tokens=False))}
+    frequent = frequent_pieces(docs, text_col)
+    encoded = tokens.tokenizer.encode_batch([lead + piece for piece in frequent], add_special_tokens=False)
+    known = {piece: len(ids) for piece, ids in zip(frequent, encoded)}
     table = docs.sparkSession.sparkContext.broadcast(known)
 
     @pandas_udf("long")
