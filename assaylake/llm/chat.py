@@ -24,7 +24,7 @@ def _turns(conversations: DataFrame, conv_col: str, turn_col: str, role_col: str
         F.col(turn_col).alias("turn"),
         F.coalesce(F.nullif(F.trim(F.lower(F.col(role_col))), F.lit("")), F.lit(DEFAULT_ROLE)).alias("role"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-    )
+    ).where("conv_id IS NOT NULL")
 
 
 def prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -73,17 +73,16 @@ def format_chats(
     ``text``: the turns in order, each between a start marker with its role and an end
     marker. Turns are ordered by number (null first), then role and text hash; a repeated row
     counts once. A missing role is ``user``, a null text is empty, and rows without a
-    conversation id form one conversation. Markers inside texts are escaped. An empty table
-    gives no rows. Other columns of ``conversations`` are ignored.
+    conversation id belong to no conversation and are left out. Markers inside texts are
+    escaped. An empty table gives no rows. Other columns of ``conversations`` are ignored.
     """
     turns = _turns(conversations, conv_col, turn_col, role_col, text_col)
     kept = maximal_conversations(turns)
-    mine = kept.select(F.col("conv_id").alias("_kept"))
     rendered = F.concat(F.lit(TURN_START), "role", F.lit("\n"), _escaped(F.col("text")), F.lit(TURN_END + "\n"))
-    texts = (
-        turns.join(mine, F.col("conv_id").eqNullSafe(F.col("_kept")), "left_semi")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", F.md5("text").alias("hash"), rendered.alias("line")))).alias("turns"))
-        .select(F.col("conv_id").alias("_conv"), F.array_join("turns.line", "").alias("text"))
+    line = F.struct("turn", "role", F.unhex(F.md5("text")).alias("content"), rendered.alias("line"))
+    return (
+        turns.join(kept, "conv_id")
+        .groupBy("conv_id", "n_turns", "n_copies")
+        .agg(F.sort_array(F.collect_set(line)).alias("turns"))
+        .select("conv_id", "n_turns", "n_copies", F.array_join("turns.line", "").alias("text"))
     )
-    return kept.join(texts, F.col("conv_id").eqNullSafe(F.col("_conv"))).select("conv_id", "n_turns", "n_copies", "text")
