@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duckdb_rows, folder_or_skip
+from table_checks import duckdb_rows, folder_or_skip
 
 from assaylake.plans import marts, reports
 

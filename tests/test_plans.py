@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
+from table_checks import data_root
 
 from assaylake.plans import marts, quality, reports
 
