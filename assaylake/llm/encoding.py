@@ -19,28 +19,47 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 
-import numpy as np
-
-#: Pieces kept per Python worker, and the longest piece worth keeping.
-CACHE_PIECES = 400_000
+#: Pieces per generation of a Python worker's cache, and the longest piece worth keeping.
+CACHE_PIECES = 600_000
 CACHE_PIECE_CHARS = 64
 
+_CLOSING = ".,;:!?"
+#: Behind the Latin letters, whose classes and forms no Unicode version changes.
+_LATIN_END = "\u0250"
+#: Byte-level vocabularies write each byte as a visible character: itself where it is one,
+#: else the next character from U+0100 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+
 _SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Cache(dict):
-    """Piece -> value; starts afresh when full, so a worker's memory stays bounded."""
+    """Piece -> value in two generations, so a worker's memory stays bounded.
+
+    A full generation becomes the old one, from which pieces that are met again come back;
+    the rest of it goes when the next one is full.
+    """
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.old: dict = {}
 
     def __missing__(self, piece):
-        value = self.compute(piece)
+        value = self.old.get(piece)
+        if value is None:
+            value = self.compute(piece)
         if len(piece) <= CACHE_PIECE_CHARS:
             if len(self) >= CACHE_PIECES:
+                self.old = dict(self)
                 self.clear()
             self[piece] = value
         return value
@@ -58,19 +77,31 @@ class PieceEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_spaces, self.drops_spaces = _design(json.loads(self.tokenizer.to_str()))
         lead = " " if self.keeps_spaces else ""
-        self._first = _Cache(self._ids)
-        self._later = _Cache(lambda piece: self._ids(lead + piece)) if lead else self._first
-        self._first_length = _Cache(self._count)
-        self._later_length = _Cache(lambda piece: self._count(lead + piece))
+        self._first = _Cache(lambda piece: self._piece_ids("", piece))
+        self._later = _Cache(lambda piece: self._piece_ids(lead, piece)) if lead else self._first
+        self._later_length = _Cache(lambda piece: len(self._piece_ids(lead, piece)) // 4)
 
     def _encode(self, text: str):
         return self.tokenizer.encode(text, add_special_tokens=False)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._encode(text).ids, dtype="<u4").tobytes()
+        return _packed(self._encode(text).ids)
+
+    def _piece_ids(self, lead: str, piece: str) -> bytes:
+        """Ids of a piece behind ``lead``, by the shortest way that gives the library's ids.
 
-    def _count(self, text: str) -> int:
-        return len(self._encode(text)) if text else 0
+        Closing punctuation behind a letter always begins a new token. A word of Latin letters
+        is a single unit to either design of tokenizer, so its merges are looked up directly.
+        """
+        word = piece.rstrip(_CLOSING) if self.keeps_spaces or self.drops_spaces else piece
+        if word and word[-1].isalpha() and word[-1] < _LATIN_END:
+            if word != piece:
+                return (self._later if lead else self._first)[word] + self._first[piece[len(word) :]]
+            if word.isalpha() and max(word) < _LATIN_END and "\u0130" not in word:
+                unit = lead + (word.lower() if self.drops_spaces else word)
+                tokens = self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(_BYTE_LETTERS))
+                return _packed([t.id for t in tokens])
+        return self._ids(lead + piece)
 
     def _pieces(self, text: str) -> list[str] | None:
         """The text cut at spaces that no token spans; None when it must stay whole."""
@@ -100,9 +131,9 @@ class PieceEncoder:
             return 0
         pieces = self._pieces(text)
         if pieces is None:
-            return self._count(text)
+            return len(self._encode(text))
         first, later = pieces[0], pieces[1:]
-        total = self._first_length[first]
+        total = len(self._first[first]) // 4
         if frequent:
             known = [frequent.get(piece) for piece in later]
             return total + sum(self._later_length[p] if n is None else n for p, n in zip(later, known))
