@@ -1,18 +1,18 @@
-"""Near-duplicate protein sequences with MinHash locality-sensitive hashing.
+"""Near-duplicate protein sequences, found by the segments that edits leave unchanged.
 
 Sequences are normalized (white space removed, upper-cased) and identical ones are
-collapsed first, each distinct sequence represented by its smallest protein id. The
-k-mers of each distinct sequence are hashed into a sparse set vector; MinHash LSH
-proposes pairs with a small Jaccard distance, and an exact edit distance keeps the
-pairs differing by at most ``max_edits`` residues. Pairs are reported between distinct
+collapsed first. A sequence is cut into ``max_edits + 1`` segments: up to ``max_edits``
+edits leave at least one of them unchanged, shifted by at most ``max_edits`` places. So
+every pair within the distance shares a segment at nearly the same place, which makes an
+equality join on (length, segment number, segment) complete, and unrelated sequences
+rarely meet. An exact edit distance decides. Pairs are reported between distinct
 sequences, with how many proteins share each, so a sequence carried by many proteins
 does not multiply into all protein pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import normalize_sequence
@@ -20,7 +20,7 @@ from assaylake.operators.ordering import materialize
 
 
 def distinct_sequences(records: DataFrame) -> DataFrame:
-    """(seq_id, seq, group_id, n_proteins): one row per distinct normalized sequence."""
+    """(seq_id, seq, group_id, last_id, n_proteins): one row per distinct normalized sequence."""
     pairs = (
         records.where(F.col("protein_id").isNotNull())
         .select("protein_id", normalize_sequence("sequence").alias("seq"))
@@ -28,55 +28,61 @@ def distinct_sequences(records: DataFrame) -> DataFrame:
         .distinct()
     )
     return pairs.groupBy("seq").agg(
-        F.min("protein_id").alias("group_id"), F.count(F.lit(1)).alias("n_proteins")
+        F.min("protein_id").alias("group_id"), F.max("protein_id").alias("last_id"), F.count(F.lit(1)).alias("n_proteins")
     ).withColumn("seq_id", F.xxhash64("seq"))
 
 
-def kmers(seq: str, k: int):
-    """Array of the overlapping k-mers of a sequence column (JVM-side)."""
-    c = F.col(seq)
-    n = F.greatest(F.length(c) - F.lit(k) + 1, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(c, i, k))
+def _segment(text: Column, length: Column, number: Column, parts: int, shift: Column) -> Column:
+    """Hash of the piece of ``text`` where a sequence of ``length`` has its segment, moved by ``shift``."""
+    start = F.floor(number * length / parts)
+    size = F.floor((number + 1) * length / parts) - start
+    inside = (start + shift >= 0) & (start + shift + size <= F.length(text))
+    piece = F.substring(text, (start + shift + 1).cast("int"), size.cast("int"))
+    return F.when(inside, F.xxhash64(length.cast("long"), number.cast("long"), piece))
 
 
-def near_duplicate_pairs(
-    records: DataFrame,
-    k: int = 5,
-    max_jaccard_distance: float = 0.6,
-    max_edits: int = 5,
-    num_hash_tables: int = 5,
-    num_features: int = 1 << 18,
-    seed: int = 7,
-) -> DataFrame:
-    """Pairs of distinct sequences within ``max_edits`` edits of each other."""
-    seqs = materialize(distinct_sequences(records)).withColumn("kmers", kmers("seq", k))
-    tf = HashingTF(inputCol="kmers", outputCol="features", numFeatures=num_features, binary=True)
-    # Both sides of the self-join read the vectors; keep them instead of hashing twice.
-    vec = tf.transform(seqs).select("seq_id", "seq", "group_id", "n_proteins", "features").persist()
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=num_hash_tables, seed=seed).fit(vec)
-    cand = model.approxSimilarityJoin(vec, vec, max_jaccard_distance, distCol="jaccard_distance")
-    cand = cand.where(F.col("datasetA.seq_id") < F.col("datasetB.seq_id"))
-    a, b = F.col("datasetA"), F.col("datasetB")
-    pairs = cand.select(
-        a.getField("group_id").alias("group_a"),
-        b.getField("group_id").alias("group_b"),
-        a.getField("n_proteins").alias("n_proteins_a"),
-        b.getField("n_proteins").alias("n_proteins_b"),
-        F.length(a.getField("seq")).alias("length_a"),
-        F.length(b.getField("seq")).alias("length_b"),
-        F.levenshtein(a.getField("seq"), b.getField("seq"), max_edits).alias("edit_distance"),
-        "jaccard_distance",
+def near_duplicate_pairs(records: DataFrame, max_edits: int = 5) -> DataFrame:
+    """Pairs of distinct sequences within ``max_edits`` edits of each other.
+
+    Each sequence is named by its smallest protein id, or by its largest where both would
+    have the same name; two versions of a single protein are no pair.
+    """
+    seqs = materialize(distinct_sequences(records))
+    parts, size = max_edits + 1, F.length("seq")
+    numbers = F.sequence(F.lit(0), F.lit(max_edits))
+    shifts = F.sequence(F.lit(-max_edits), F.lit(max_edits))
+    own = F.transform(numbers, lambda n: _segment(F.col("seq"), size, n, parts, F.lit(0)))
+    near = F.flatten(
+        F.transform(
+            numbers,  # the other sequence may be shorter by as many residues
+            lambda less: F.flatten(
+                F.transform(numbers, lambda n: F.transform(shifts, lambda s: _segment(F.col("seq"), size - less, n, parts, s)))
+            ),
+        )
+    )
+    left = seqs.select(F.col("seq_id").alias("a"), F.explode(own).alias("segment"))
+    right = seqs.select(F.col("seq_id").alias("b"), F.explode(F.array_distinct(near)).alias("segment"))
+    met = left.join(right, "segment").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    one, other = (seqs.select(*[F.col(c).alias(f"{c}_{x}") for c in seqs.columns]) for x in "ab")
+    pairs = met.join(one, F.col("a") == F.col("seq_id_a")).join(other, F.col("b") == F.col("seq_id_b"))
+    edits = F.levenshtein("seq_a", "seq_b", max_edits)  # -1 beyond the threshold
+    same = F.col("group_id_a") == F.col("group_id_b")
+    alone_b = F.col("group_id_b") == F.col("last_id_b")
+    name_a = F.when(same & alone_b, F.col("last_id_a")).otherwise(F.col("group_id_a"))
+    name_b = F.when(same & ~alone_b, F.col("last_id_b")).otherwise(F.col("group_id_b"))
+    side = lambda x, name: F.struct(name.alias("protein"), F.col(f"n_proteins_{x}").alias("n"), F.length(f"seq_{x}").alias("length"))
+    found = pairs.select(edits.alias("edit_distance"), side("a", name_a).alias("x"), side("b", name_b).alias("y"))
+    found = found.where("edit_distance >= 0 AND x.protein != y.protein")
+    ordered = found.select("edit_distance", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    closest = ordered.groupBy(F.col("x.protein").alias("protein_a"), F.col("y.protein").alias("protein_b")).agg(
+        F.min(F.struct("edit_distance", "x", "y")).alias("best")
     )
-    # levenshtein with a threshold returns -1 beyond it
-    kept = pairs.where((F.col("edit_distance") >= 0) & (F.col("edit_distance") <= max_edits))
-    ordered = kept.select(
-        F.least("group_a", "group_b").alias("protein_a"),
-        F.greatest("group_a", "group_b").alias("protein_b"),
-        F.when(F.col("group_a") <= F.col("group_b"), F.col("n_proteins_a")).otherwise(F.col("n_proteins_b")).alias("n_proteins_a"),
-        F.when(F.col("group_a") <= F.col("group_b"), F.col("n_proteins_b")).otherwise(F.col("n_proteins_a")).alias("n_proteins_b"),
-        F.when(F.col("group_a") <= F.col("group_b"), F.col("length_a")).otherwise(F.col("length_b")).alias("length_a"),
-        F.when(F.col("group_a") <= F.col("group_b"), F.col("length_b")).otherwise(F.col("length_a")).alias("length_b"),
-        "edit_distance",
-        "jaccard_distance",
+    return closest.select(
+        "protein_a",
+        "protein_b",
+        F.col("best.x.n").alias("n_proteins_a"),
+        F.col("best.y.n").alias("n_proteins_b"),
+        F.col("best.x.length").alias("length_a"),
+        F.col("best.y.length").alias("length_b"),
+        F.col("best.edit_distance").alias("edit_distance"),
     )
-    return ordered.dropDuplicates(["protein_a", "protein_b"])

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assaylake.functions.numbers import exceeds
 
 DEFAULT_THRESHOLD = 5.0
 
@@ -14,4 +14,4 @@ def threshold_filter(df: DataFrame, column: str, threshold: float = DEFAULT_THRE
 
     A narrow filter: no shuffle, and Parquet row groups are skipped by their statistics.
     """
-    return df.where(exceeds(column, threshold))
+    return df.where((F.col(column) > F.lit(threshold)) & ~F.isnan(column))

@@ -31,7 +31,9 @@ def global_index(df: DataFrame, order_cols: Sequence[str | Column], index_col: s
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
+    # The numbers are stored first: sizes and rows would otherwise come from two shuffles,
+    # which may deal the rows to partitions differently.
+    tagged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id())).select(
         "*",
         F.shiftright("_mid", _POS_BITS).alias("_pid"),
         (F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))).alias("_pos"),
@@ -71,7 +73,8 @@ def value_at_rank(
     if not materialized:
         vals = materialize(vals)
     order = [F.col(c) for c in (*keys, value)]
-    tagged = (
+    # Stored for the same reason as in ``global_index``.
+    tagged = materialize(
         vals.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -7,6 +7,8 @@ output is approximate, learned or time-dependent have none.
 
 from __future__ import annotations
 
+from assaylake.plans.exposure import PK_EXPOSURE_BY_DOSE_GROUP, PK_PARAMETERS
+
 # White space as trimmed by the jobs: RE2 \s, vertical tab, Unicode separators (no-break
 # space included) and the other characters Python's str.strip removes.
 _WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
@@ -495,4 +497,6 @@ BY_JOB = {
     "export_marts_to_database": PK_SUMMARY,
     "pk_summary_corrected": PK_SUMMARY_CORRECTED,
     "binding_affinity_drift": BINDING_AFFINITY_DRIFT,
+    "pk_exposure_by_dose_group": PK_EXPOSURE_BY_DOSE_GROUP,
+    "pk_parameters": PK_PARAMETERS,
 }

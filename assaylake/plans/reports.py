@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake import tables as T
 from assaylake.functions.dates import parse_calendar_date
-from assaylake.functions.numbers import exceeds, valid_non_negative
+from assaylake.functions.numbers import exceeds, is_infinite, valid_non_negative
 from assaylake.functions.text import normalize_label
 from assaylake.operators import marts as M
 from assaylake.operators.dedupe import distinct_rows, latest_measurements, latest_per_key
@@ -242,6 +242,7 @@ def run_to_run_pk_diff(spark: SparkSession, data_dir: str, run_a: int = 47, run_
         .when(both_nan, F.lit(False))
         .when(F.isnan(ma) | F.isnan(mb), F.lit(True))
         .when(ma == mb, F.lit(False))
+        .when(is_infinite(ma) | is_infinite(mb), F.lit(True))
         .otherwise(F.abs(ma - mb) > F.lit(1e-9) * F.greatest(F.abs(ma), F.abs(mb)))
     )
     status = (

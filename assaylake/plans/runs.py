@@ -128,12 +128,20 @@ PK_ALL_RUNS_COLUMNS = ["run_id", *PK_COLUMNS]
 
 def incremental_pk_summary(spark: SparkSession, data_dir: str, first_through: int = 47, lake: str | None = None) -> DataFrame:
     """Build the all-runs pk summary from runs up to ``first_through``, then add each later
-    run on its own, reading only that run's rows and appending only its groups."""
+    run on its own, reading only that run's rows and appending only its groups.
+
+    Runs that the table in ``lake`` already holds are left alone, so calling again adds nothing.
+    """
     path = f"{T.job_lake(spark, 'incremental_pk_summary', lake)}/pk_summary_all_runs"
     meas = T.read_table(spark, data_dir, T.IN_VIVO_MEASUREMENTS)
-    base = M.pk_stats(meas.where(F.col("run_id") <= first_through), ["run_id", *M.PK_KEYS])
-    sink.append(base.select(*PK_ALL_RUNS_COLUMNS), path, ["run_id"])
-    later = [r[0] for r in meas.where(F.col("run_id") > first_through).select("run_id").distinct().orderBy("run_id").collect()]
+    held = set()
+    if sink.exists(spark, path):
+        held = {r.run_id for r in read_run_partitioned(spark, path, ["run_id"]).distinct().collect()}
+    missing = [r.run_id for r in meas.select("run_id").distinct().orderBy("run_id").collect() if r.run_id not in held]
+    first, later = [r for r in missing if r <= first_through], [r for r in missing if r > first_through]
+    if first or not held:
+        base = M.pk_stats(meas.where(F.col("run_id").isin(first)), ["run_id", *M.PK_KEYS])
+        sink.append(base.select(*PK_ALL_RUNS_COLUMNS), path, ["run_id"])
     for r in later:  # one entry per run
         sink.append(M.pk_stats(select_run(meas, r), ["run_id", *M.PK_KEYS]).select(*PK_ALL_RUNS_COLUMNS), path, ["run_id"])
     return read_run_partitioned(spark, path, PK_ALL_RUNS_COLUMNS)
@@ -174,14 +182,12 @@ def refresh(
         docs_job = pool.submit(
             lambda: materialize(J.with_verdicts(documents.withColumn("run_id", F.lit(run_id).cast("long"))))
         )
-        meas_job = pool.submit(measurements.isEmpty)
-        parsed, checked, no_measurements = lines_job.result(), docs_job.result(), meas_job.result()
+        meas_job = pool.submit(L.check_measurements, measurements)
+        parsed, checked, _ = lines_job.result(), docs_job.result(), meas_job.result()
     if parsed is None:
         raise B.EmptyInputError("binding input holds no data row")
     if checked.where(F.col("verdict") == "ok").isEmpty():
         raise NoAcceptedDocuments("no protein document passed validation")
-    if no_measurements:
-        raise L.EmptyMeasurementsError("measurement input has no rows")
     log.info("refresh run %d: inputs validated", run_id)
 
     staged = {

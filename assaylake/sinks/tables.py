@@ -31,10 +31,10 @@ def refuse_same_table(source: str, target: str) -> None:
         raise SameTableError(f"target {target!r} is the source table; choose another target")
 
 
-def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None = None) -> int:
+def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None = None, **options: str) -> int:
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
-    writer = observed.write.mode(mode)
+    writer = observed.write.mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -59,13 +59,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int
 
     An empty ``df`` writes nothing and leaves every existing slice in place.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return _write(df, path, "overwrite", partition_by)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return _write(df, path, "overwrite", partition_by, partitionOverwriteMode="dynamic")
 
 
 def replace_all(tables: dict[str, DataFrame], max_parallel: int = 4) -> dict[str, int]:

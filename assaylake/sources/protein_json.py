@@ -12,6 +12,9 @@ Verdicts, first failing check wins:
 - ``empty_proteins``: ``proteins`` is null, not an array, or empty;
 - ``missing_metrics``: a record lacks ``developability_metrics`` or has it null;
 - ``ok``.
+
+A document that repeats a key in one object counts as invalid unless the session sets
+``spark.sql.variant.allowDuplicateKeys``; then the last value of the key holds.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from assaylake.sources.binding_csv import read_csv_lines
 
 VERDICTS = ["invalid_json", "missing_proteins_key", "empty_proteins", "missing_metrics", "ok"]
+_END = "end of document"
 METRICS_FIELD = "developability_metrics"
 METRIC_FIELDS = ["aggregation_score", "stability_score", "expression_level_mg_L"]
 
@@ -51,8 +55,12 @@ def _get(v: Column, path: str) -> Column:
 
 def with_verdicts(docs: DataFrame) -> DataFrame:
     """Documents with ``verdict``, ``n_records``, ``n_without_id`` and the record array ``_records``."""
-    v = F.try_parse_json(F.col("body"))
-    parsed = docs.withColumn("_v", v)
+    # The parser ignores text behind a value, so the body is parsed as the first of exactly
+    # two array elements, the second being a mark: anything behind the document breaks that.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{_END}"]')))
+    parsed = docs.withColumn("_pair", F.try_variant_get(pair, "$", "array<variant>"))
+    whole = (F.size("_pair") == 2) & (F.try_variant_get(F.get("_pair", F.lit(1)), "$", "string") == _END)
+    parsed = parsed.withColumn("_v", F.when(whole, F.get("_pair", F.lit(0)))).drop("_pair")
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     proteins = _get(F.col("_v"), "$.proteins")
     records = F.try_variant_get(proteins, "$", "array<variant>")

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions.text import normalize_label
 from assaylake.operators import marts as M
+from assaylake.operators.validation import schema_faults
+from assaylake.plans.loads import MEASUREMENT_KINDS
 from assaylake.sinks import merge as MG
 from assaylake.sinks import tables as sink
 
@@ -42,7 +44,11 @@ def ingest_writer(table: str, rejected: str):
     """The per-batch writer of :func:`start_ingest` (idempotent for a given batch id)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        gaps = F.lit(False)
+        # One entry per file of the batch, which ``max_files_per_trigger`` bounds.
+        files = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        read = batch.sparkSession.read
+        unlike = [f for f in files if schema_faults(read.parquet(f).schema, MEASUREMENT_KINDS)]
+        gaps = F.col("source_file").isin(unlike)
         for c in REQUIRED_FILLED:
             gaps = gaps | F.col(c).isNull()
         per_file = batch.groupBy("source_file").agg(F.count_if(gaps).alias("n_bad"), F.count(F.lit(1)).alias("n_rows"))
@@ -57,8 +63,8 @@ def ingest_writer(table: str, rejected: str):
 def start_ingest(stream: DataFrame, table: str, rejected: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each micro-batch to the staged table, after checking each file's rows.
 
-    A file whose rows leave a required column empty (as a file with another schema would)
-    is listed in ``rejected`` and none of its rows are appended. Each batch writes to its
+    A file that lacks a measurement column, holds another kind of value in one or leaves a
+    required one empty is listed in ``rejected`` and none of its rows are appended. Each batch writes to its
     own ``batch_id`` folder with overwrite, so a replayed batch replaces itself.
     """
     return _start(stream.writeStream.foreachBatch(ingest_writer(table, rejected)), checkpoint, trigger)

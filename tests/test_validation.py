@@ -1,4 +1,4 @@
-"""Validation helpers: emptiness first, then names (case-sensitive, extras allowed)."""
+"""Checks of delivered tables, and loads straight from storage."""
 
 from __future__ import annotations
 
@@ -7,20 +7,14 @@ import pytest
 from assaylake.operators import validation as V
 
 
-def test_chunk_and_schema_checks(spark):
-    df = spark.createDataFrame([("P1", "PD1", 1.0)], "protein_id string, target string, kd_nm double")
-    assert V.validate_chunk(df) is True
-    assert V.validate_chunk(df, ["protein_id", "target"]) is True
-    with pytest.raises(ValueError, match="Missing required columns"):
-        V.validate_chunk(df, ["protein_id", "Target"])
-    assert V.validate_schema(df, ["kd_nm"]) is True
-    with pytest.raises(ValueError, match="Missing expected columns"):
-        V.validate_schema(df, ["affinity"])
-    empty = df.limit(0)
-    with pytest.raises(V.EmptyFrameError, match="empty"):
-        V.validate_chunk(empty, ["nothing"])
-    with pytest.raises(V.EmptyFrameError, match="empty"):
-        V.validate_schema(empty, ["protein_id"])
+def test_names_and_kinds_are_checked(spark):
+    df = spark.createDataFrame([("Q7", 2, 1.5)], "sample string, dose int, level double")
+    V.require(df, {"level": V.NUMBER, "dose": V.NUMBER, "sample": V.TEXT}, "levels")
+    assert V.schema_faults(df.schema, {"Dose": V.NUMBER, "sample": V.TIME}) == ["no column Dose", "sample holds string, not time"]
+    with pytest.raises(V.UnlikeSchemaError, match="levels: no column batch"):
+        V.require(df, {"batch": V.TEXT}, "levels")
+    with pytest.raises(V.EmptyFrameError, match="levels has no rows"):
+        V.require(df.limit(0), {"sample": V.TEXT}, "levels")
 
 
 def test_clean_table_leaves_the_source(spark, tmp_path):
