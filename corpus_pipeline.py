@@ -18,7 +18,7 @@ from assaylake.operators.ordering import materialize
 from assaylake.tables import read_table
 
 #: Share of a document's words that its language must make up for the document to stay.
-MIN_LANGUAGE_SHARE = 0.5
+MIN_LANGUAGE_SHARE = 0.4
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that no language makes up half of."""
+    """Drop documents without a letter, and those in which no language prevails."""
     labelled = language.identify_languages(docs, language.fit_on(docs))
     rejected = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE)
     fate = materialize(labelled.where(rejected).select("doc_id"))
