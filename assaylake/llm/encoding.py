@@ -97,9 +97,12 @@ class PieceEncoder:
         if word and word[-1].isalpha() and word[-1] < _LATIN_END:
             if word != piece:
                 return (self._later if lead else self._first)[word] + self._first[piece[len(word) :]]
-            if word.isalpha() and max(word) < _LATIN_END and "\u0130" not in word:
-                unit = lead + (word.lower() if self.drops_spaces else word)
-                tokens = self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(_BYTE_LETTERS))
+            plain = word.isascii()
+            if word.isalpha() and (plain or max(word) < _LATIN_END and "\u0130" not in word):
+                unit = word.lower() if self.drops_spaces else word
+                if not plain:
+                    unit = unit.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                tokens = self.tokenizer.model.tokenize(lead.translate(_BYTE_LETTERS) + unit if lead else unit)
                 return _packed([t.id for t in tokens])
         return self._ids(lead + piece)
 
