@@ -1,9 +1,12 @@
-"""Encoding whole texts with a tokenizer file, through a cache of white-space pieces.
+"""Encoding whole texts with a tokenizer file.
 
-Natural text repeats its words, while the tokenizers library encodes every occurrence
-anew. ``PieceEncoder`` cuts a text at single spaces, looks every piece up in a bounded
-cache and asks the library only for pieces it has not met. The ids are those the library
-gives for the whole text:
+A byte-level vocabulary whose ids follow the order of its merges is a table of ranks.
+Texts are encoded by these ranks in one pass, which gives the tokenizers library's ids in
+less time and keeps no state.
+
+Other texts are cut at single spaces. Natural text repeats its words, while the library
+encodes every occurrence anew, so every piece is looked up in a bounded cache and only those
+not met before are encoded. The ids are those the library gives for the whole text:
 
 * a tokenizer that keeps spaces in front of words (byte-level) never joins characters
   across the border between a piece and the space that starts the next one, unless white
@@ -33,6 +36,9 @@ _LATIN_END = "\u0250"
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
+#: How byte-level tokenizers split a text before they merge.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 _SPACE_RUN = re.compile(r"\s (?:\s|\Z)")
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -75,7 +81,9 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.keeps_spaces, self.drops_spaces = _design(json.loads(self.tokenizer.to_str()))
+        spec = json.loads(self.tokenizer.to_str())
+        self.keeps_spaces, self.drops_spaces = _design(spec)
+        self._ranked = _rank_encoding(spec["model"]) if self.keeps_spaces else None
         lead = " " if self.keeps_spaces else ""
         self._first = _Cache(lambda piece: self._piece_ids("", piece))
         self._later = _Cache(lambda piece: self._piece_ids(lead, piece)) if lead else self._first
@@ -87,28 +95,31 @@ class PieceEncoder:
     def _ids(self, text: str) -> bytes:
         return _packed(self._encode(text).ids)
 
+    def _has_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
     def _piece_ids(self, lead: str, piece: str) -> bytes:
         """Ids of a piece behind ``lead``, by the shortest way that gives the library's ids.
 
-        Closing punctuation behind a letter always begins a new token. A word of Latin letters
-        is a single unit to either design of tokenizer, so its merges are looked up directly.
+        Where white space is dropped, closing punctuation behind a letter begins a new token,
+        and a word of Latin letters is a single unit whose merges are looked up directly.
         """
-        word = piece.rstrip(_CLOSING) if self.keeps_spaces or self.drops_spaces else piece
-        if word and word[-1].isalpha() and word[-1] < _LATIN_END:
+        if self._ranked:
+            return self._ranked(lead + piece)
+        word = piece.rstrip(_CLOSING)
+        if self.drops_spaces and word and word[-1].isalpha() and word[-1] < _LATIN_END:
             if word != piece:
-                return (self._later if lead else self._first)[word] + self._first[piece[len(word) :]]
-            plain = word.isascii()
-            if word.isalpha() and (plain or max(word) < _LATIN_END and "\u0130" not in word):
-                unit = word.lower() if self.drops_spaces else word
-                if not plain:
+                return self._first[word] + self._first[piece[len(word) :]]
+            if word.isalpha() and max(word) < _LATIN_END and "\u0130" not in word:
+                unit = word.lower()
+                if not word.isascii():
                     unit = unit.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                tokens = self.tokenizer.model.tokenize(lead.translate(_BYTE_LETTERS) + unit if lead else unit)
-                return _packed([t.id for t in tokens])
+                return _packed([t.id for t in self.tokenizer.model.tokenize(unit)])
         return self._ids(lead + piece)
 
     def _pieces(self, text: str) -> list[str] | None:
         """The text cut at spaces that no token spans; None when it must stay whole."""
-        if not (self.keeps_spaces or self.drops_spaces) or any(s in text for s in self.special):
+        if not (self.keeps_spaces or self.drops_spaces) or self._has_special(text):
             return None
         if self.keeps_spaces and _SPACE_RUN.search(text):
             return _INNER_SPACE.split(text)
@@ -118,6 +129,8 @@ class PieceEncoder:
         """Ids as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
+        if self._ranked and not self._has_special(text):
+            return self._ranked(text)
         pieces = self._pieces(text)
         if pieces is None:
             return self._ids(text)
@@ -157,6 +170,20 @@ def _design(spec: dict) -> tuple[bool, bool]:
     return keeps, drops
 
 
+def _rank_encoding(model: dict):
+    """Text -> ids by a byte-level vocabulary's ranks; None when its ids don't follow its merges."""
+    vocab = model["vocab"]
+    made = [vocab["".join(pair)] for pair in model["merges"]]
+    if model.get("ignore_merges") or made != sorted(made) or len(vocab) != len(made) + 256:
+        return None
+    import tiktoken
+
+    letters = {chr(letter): byte for byte, letter in _BYTE_LETTERS.items()}
+    ranks = {bytes(letters.get(c, ord(c)) for c in token): rank for token, rank in vocab.items()}
+    own = tiktoken.Encoding("ranks", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: own.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+
+
 _encoders: dict[str, PieceEncoder] = {}
 
 
