@@ -1,61 +1,66 @@
-"""Clusters of proteins by the shape of their concentration-over-time profiles.
+"""Clusters of proteins by the shape of their concentration-over-time profiles across tissues.
 
-A protein's profile is the mean log concentration of its valid measurements in each
-time bin (bins double in width: 0-1 h, 2-3 h, 4-7 h, ... up to a fixed count), divided by
-its highest bin so only the shape remains; bins without data are zero. K-means iterates
-until the centres move less than ``tol`` (or ``max_iter`` rounds), i.e. until the
-clusters settle.
+A protein's profile holds, for each tissue and time bin (bins double in width: 0 h, 1-2 h,
+3-6 h, ...), the mean log concentration of its valid measurements, divided by the profile's
+highest value so only the shape remains; bins without data are zero. K-means iterates until
+the centres move less than ``tol``.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.functions.numbers import valid_non_negative
+from assaylake.functions.numbers import is_infinite, valid_non_negative
+from assaylake.functions.text import normalize_label
 from assaylake.operators.ordering import materialize
 
-N_BINS = 16
 
+def profiles(measurements: DataFrame) -> DataFrame:
+    """(protein_id, n_measurements, profile) of every protein with a valid (finite, not negative) measurement.
 
-def time_bin(timepoint: str = "timepoint"):
-    """floor(log2(t + 1)), capped at N_BINS - 1: a fixed number of bins for any timepoint."""
-    t = F.col(timepoint)
-    return F.least(F.floor(F.log2(t.cast("double") + 1)).cast("int"), F.lit(N_BINS - 1))
-
-
-def profiles(measurements: DataFrame, min_measurements: int = 5) -> DataFrame:
-    """(protein_id, n_measurements, profile array of N_BINS shape values)."""
+    ``profile`` has one value for each tissue and time bin that occur, in order of both.
+    """
     c = F.col("concentration_ug_ml")
+    time_bin = F.floor(F.log2(F.col("timepoint").cast("double") + 1)).cast("int")
     rows = measurements.where(
-        F.col("protein_id").isNotNull() & (F.col("timepoint") >= 0) & valid_non_negative(c)
-    ).select("protein_id", time_bin().alias("bin"), F.log1p(c).alias("y"))
-    per_bin = rows.groupBy("protein_id", "bin").agg(F.avg("y").alias("y"), F.count(F.lit(1)).alias("n"))
-    per_protein = per_bin.groupBy("protein_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("bin", "y"))).alias("m"),  # at most N_BINS entries
+        F.col("protein_id").isNotNull() & (F.col("timepoint") >= 0) & valid_non_negative(c) & ~is_infinite(c)
+    ).select(
+        "protein_id", F.coalesce(normalize_label("tissue"), F.lit("")).alias("tissue"), time_bin.alias("bin"), F.log1p(c).alias("y")
+    )
+    means = materialize(rows.groupBy("protein_id", "tissue", "bin").agg(F.avg("y").alias("y"), F.count(F.lit(1)).alias("n")))
+    # One row per tissue and bin, whatever the number of proteins.
+    slots = means.select("tissue", "bin").distinct().withColumn("slot", F.row_number().over(Window.orderBy("tissue", "bin")))
+    n_slots = slots.count()
+    per_protein = means.join(slots, ["tissue", "bin"]).groupBy("protein_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "y"))).alias("values"),  # at most one entry per slot
         F.sum("n").alias("n_measurements"),
         F.max("y").alias("peak"),
-    ).where(F.col("n_measurements") >= min_measurements)
-    vec = F.transform(
-        F.sequence(F.lit(0), F.lit(N_BINS - 1)),
-        lambda i: F.when(F.col("peak") > 0, F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)) / F.col("peak")).otherwise(F.lit(0.0)),
     )
-    return per_protein.select("protein_id", "n_measurements", vec.alias("profile"))
+    shape = F.transform(
+        F.sequence(F.lit(1), F.lit(max(n_slots, 1))),
+        lambda slot: F.when(F.col("peak") > 0, F.coalesce(F.try_element_at("values", slot), F.lit(0.0)) / F.col("peak")).otherwise(0.0),
+    )
+    return per_protein.select("protein_id", "n_measurements", shape.alias("profile"))
 
 
-def cluster_profiles(measurements: DataFrame, k: int = 4, max_iter: int = 50, tol: float = 1e-4, seed: int = 3) -> DataFrame:
+def cluster_profiles(measurements: DataFrame, k: int = 4, tol: float = 1e-4, seed: int = 3) -> DataFrame:
     """Each profiled protein with its cluster and distance to the cluster centre."""
     # k-means passes over the profiles once per iteration; compute them once.
     prof = materialize(profiles(measurements)).withColumn("features", array_to_vector("profile"))
     n = prof.count()
     if n == 0:
         return prof.select("protein_id", F.lit(None).cast("int").alias("cluster"), "n_measurements", "profile", F.lit(None).cast("double").alias("distance"))
-    model = KMeans(k=min(k, n), maxIter=max_iter, tol=tol, seed=seed, featuresCol="features", predictionCol="cluster").fit(prof)
-    centers = model.clusterCenters()
-    spark = measurements.sparkSession
-    cdf = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster int, center array<double>")
-    out = model.transform(prof).join(F.broadcast(cdf), "cluster")  # k rows
-    dist = F.sqrt(F.aggregate(F.zip_with("profile", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
-    return out.select("protein_id", F.col("cluster").cast("int"), "n_measurements", "profile", dist.alias("distance"))
+    kmeans = KMeans(k=min(k, n), maxIter=50, tol=tol, seed=seed, featuresCol="features", predictionCol="cluster")
+    model = kmeans.fit(prof)
+    while model.summary.numIter >= kmeans.getMaxIter():  # not settled yet
+        kmeans.setMaxIter(4 * kmeans.getMaxIter())
+        model = kmeans.fit(prof)
+    centers = [(i, [float(x) for x in center]) for i, center in enumerate(model.clusterCenters())]
+    table = measurements.sparkSession.createDataFrame(centers, "cluster int, center array<double>")
+    out = model.transform(prof).join(F.broadcast(table), "cluster")  # k rows
+    squares = F.zip_with("profile", "center", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+    return out.select("protein_id", F.col("cluster").cast("int"), "n_measurements", "profile", distance.alias("distance"))

@@ -13,10 +13,10 @@ from assaylake.operators.quantiles import approx_quantile_aggs
 
 MEAS_SCHEMA = "molecule string, mouse_id string, date string, tissue string, timepoint bigint, protein_id string, payload string, concentration_ug_ml double"
 MEAS = [
-    ("PRT-001-DM1", "M001", "01/15/2025", "liver", 24, "PRT-001", "DM1", 15.5),
-    ("PRT-001-DM1", "M002", "01/15/2025", "liver", 24, "PRT-001", "DM1", 18.2),
-    ("PRT-002-MMAE", "M001", "01/16/2025", "tumor", 48, "PRT-002", "MMAE", 8.3),
-    ("PRT-002-MMAE", "M003", "01/16/2025", "tumor", 48, "PRT-002", "MMAE", 9.1),
+    ("AB7-X", "m-10", "02/03/2026", "kidney", 6, "AB7", "X", 2.0),
+    ("AB7-X", "m-11", "02/03/2026", "kidney", 6, "AB7", "X", 5.0),
+    ("CD9-Y", "m-10", "02/04/2026", "brain", 12, "CD9", "Y", 0.5),
+    ("CD9-Y", "m-12", "02/04/2026", "brain", 12, "CD9", "Y", 1.5),
 ]
 NAN = float("nan")
 
@@ -29,9 +29,9 @@ def meas(spark):
 def _records(spark):
     m = lambda a, s, e: {"aggregation_score": a, "stability_score": s, "expression_level_mg_L": e, "protein_id": None}
     rows = [
-        ("PRT-001", "SEQ", 25000.0, 6.5, "Fab", "PD1", m(0.3, 0.8, 250.0), None),
-        ("PRT-002", "SEQ", 28000.0, 7.2, "scFv", "CD19", m(0.5, 0.6, 180.0), None),
-        ("PRT-003", "SEQ", 30000.0, 5.8, "VHH", "HER2", m(0.2, 0.9, 320.0), None),
+        ("AB7", "MKV", 14000.0, 8.1, "nanobody", "EGFR", m(0.12, 0.71, 95.0), None),
+        ("CD9", "QVQ", 51000.0, 4.9, "IgG", "TROP2", m(0.44, 0.52, 61.0), None),
+        ("EF3", "DIQ", 26500.0, 9.3, "minibinder", "MSLN", m(0.05, 0.93, 140.0), None),
     ]
     schema = (
         "protein_id string, sequence string, molecular_weight_da double, theoretical_pi double, structure_type string, "
@@ -43,12 +43,12 @@ def _records(spark):
 
 def test_pk_summary_fixture(meas):
     rows = {r.protein_id: r for r in M.pk_summary(meas, 7).collect()}
-    r = rows["PRT-001"]
-    assert (r.tissue, r.timepoint, r.n_observations) == ("liver", 24, 2)
-    assert r.mean_concentration == pytest.approx(16.85)
-    assert r.std_concentration == pytest.approx(1.909188, abs=1e-6)
-    assert (r.min_concentration, r.max_concentration, r.run_id) == (15.5, 18.2, 7)
-    assert rows["PRT-002"].std_concentration == pytest.approx(0.565685, abs=1e-6)
+    r = rows["AB7"]
+    assert (r.tissue, r.timepoint, r.n_observations) == ("kidney", 6, 2)
+    assert r.mean_concentration == pytest.approx(3.5)
+    assert r.std_concentration == pytest.approx(2.121320, abs=1e-6)
+    assert (r.min_concentration, r.max_concentration, r.run_id) == (2.0, 5.0, 7)
+    assert rows["CD9"].std_concentration == pytest.approx(0.707107, abs=1e-6)
 
 
 def test_pk_summary_null_nan_and_single_rules(spark):
@@ -73,35 +73,34 @@ def test_pk_summary_null_nan_and_single_rules(spark):
 
 def test_protein_master_fixture(spark, meas):
     rows = {r.protein_id: r for r in M.protein_master(_records(spark), meas, 9).collect()}
-    assert (rows["PRT-001"].agg_score, rows["PRT-001"].stab_score, rows["PRT-001"].expression_level) == (0.3, 0.8, 250.0)
-    assert (rows["PRT-001"].n_mice_tested, rows["PRT-001"].n_tissues_tested) == (2, 1)
-    assert rows["PRT-001"].overall_mean_conc == pytest.approx(16.85)
-    assert rows["PRT-003"].n_mice_tested is None and rows["PRT-003"].overall_mean_conc is None
+    assert (rows["AB7"].agg_score, rows["AB7"].stab_score, rows["AB7"].expression_level) == (0.12, 0.71, 95.0)
+    assert (rows["AB7"].n_mice_tested, rows["AB7"].n_tissues_tested) == (2, 1)
+    assert rows["AB7"].overall_mean_conc == pytest.approx(3.5)
+    assert rows["EF3"].n_mice_tested is None and rows["EF3"].overall_mean_conc is None
     assert {r.run_id for r in rows.values()} == {9}
 
 
 def test_protein_master_duplicates_multiply(spark, meas):
     recs = _records(spark)
-    doubled = recs.unionByName(recs.where("protein_id = 'PRT-002'"))
-    rows = M.protein_master(doubled, meas, 1).where("protein_id = 'PRT-002'").collect()
+    doubled = recs.unionByName(recs.where("protein_id = 'CD9'"))
+    rows = M.protein_master(doubled, meas, 1).where("protein_id = 'CD9'").collect()
     assert len(rows) == 4  # two info rows times two metric rows
 
 
-def test_tissue_exposure_fixture(meas):
+def test_tissue_exposure(meas):
     rows = {(r.tissue, r.payload): r for r in M.tissue_exposure_summary(meas, 3).collect()}
-    assert (rows[("liver", "DM1")].n_proteins, rows[("liver", "DM1")].n_mice) == (1, 2)
-    assert rows[("liver", "DM1")].median_concentration == 15.5
-    assert rows[("tumor", "MMAE")].median_concentration == 8.3
+    assert (rows[("kidney", "X")].n_proteins, rows[("kidney", "X")].n_mice) == (1, 2)
+    medians = {("kidney", "X"): 2.0, ("brain", "Y"): 0.5}
+    assert {key: r.median_concentration for key, r in rows.items()} == medians
     exact = {(r.tissue, r.payload): r.median_concentration for r in M.tissue_exposure_exact(meas, 3).collect()}
-    assert exact == {("liver", "DM1"): 15.5, ("tumor", "MMAE"): 8.3}
+    assert exact == medians
 
 
-def test_inline_median_case(spark):
-    rows = [("liver", "DM1", "P1", "M1", 10.0), ("liver", "DM1", "P1", "M2", 15.0), ("liver", "MMAE", "P1", "M1", 20.0), ("tumor", "DM1", "P2", "M1", 5.0)]
+def test_exposure_groups_by_tissue_and_payload(spark):
+    rows = [("kidney", "X", "A", "m1", 7.0), ("kidney", "X", "B", "m1", 3.0), ("kidney", "X", "B", "m2", 4.0), ("kidney", "Y", "A", "m3", 8.0), ("skin", "X", "A", "m1", 1.0)]
     df = spark.createDataFrame(rows, "tissue string, payload string, protein_id string, mouse_id string, concentration_ug_ml double")
-    out = {(r.tissue, r.payload): r for r in M.tissue_exposure_exact(df, 1).collect()}
-    assert len(out) == 3
-    assert (out[("liver", "DM1")].n_proteins, out[("liver", "DM1")].n_mice, out[("liver", "DM1")].median_concentration) == (1, 2, 10.0)
+    out = {(r.tissue, r.payload): (r.n_proteins, r.n_mice, r.median_concentration) for r in M.tissue_exposure_exact(df, 1).collect()}
+    assert out == {("kidney", "X"): (2, 2, 4.0), ("kidney", "Y"): (1, 1, 8.0), ("skin", "X"): (1, 1, 1.0)}
 
 
 def _brute_lower_median(values):

@@ -80,3 +80,18 @@ def test_profile_clusters_separate_two_shapes(spark):
     rising = {out[f"P{p:02d}"] for p in range(0, 20, 2)}
     falling = {out[f"P{p:02d}"] for p in range(1, 20, 2)}
     assert len(rising) == 1 and len(falling) == 1 and rising != falling
+
+
+def test_profile_clusters_tell_tissues_apart_and_keep_sparse_proteins(spark):
+    rows = []
+    for p in range(20):
+        high, low = ("tumor", " Liver") if p % 2 == 0 else ("liver", "tumor")
+        for t in (1, 24, 168):
+            rows += [(f"P{p:02d}", t, 90.0 + p, high), (f"P{p:02d}", t, 1.0, low)]
+    rows += [("single", 24, 50.0, "tumor"), ("zero", 1_000_000, 0.0, None), ("invalid", 24, float("inf"), "tumor"), ("invalid", 24, -1.0, "liver")]
+    df = spark.createDataFrame(rows, "protein_id string, timepoint bigint, concentration_ug_ml double, tissue string")
+    out = {r.protein_id: r for r in profiles.cluster_profiles(df, k=4).collect()}
+    assert set(out) == {f"P{p:02d}" for p in range(20)} | {"single", "zero"}
+    assert not {out[f"P{p:02d}"].cluster for p in range(0, 20, 2)} & {out[f"P{p:02d}"].cluster for p in range(1, 20, 2)}
+    assert set(out["zero"].profile) == {0.0} and sorted(out["single"].profile)[-2:] == [0.0, 1.0]
+    assert profiles.cluster_profiles(df.limit(0)).count() == 0
