@@ -95,6 +95,12 @@ class PieceEncoder:
     def _ids(self, text: str) -> bytes:
         return _packed(self._encode(text).ids)
 
+    def _by_rank(self, text: str) -> bytes:
+        try:
+            return self._ranked(text)
+        except ValueError:  # white space too long for the splitting pattern
+            return self._ids(text)
+
     def _has_special(self, text: str) -> bool:
         return any(s in text for s in self.special)
 
@@ -105,7 +111,7 @@ class PieceEncoder:
         and a word of Latin letters is a single unit whose merges are looked up directly.
         """
         if self._ranked:
-            return self._ranked(lead + piece)
+            return self._by_rank(lead + piece)
         word = piece.rstrip(_CLOSING)
         if self.drops_spaces and word and word[-1].isalpha() and word[-1] < _LATIN_END:
             if word != piece:
@@ -130,7 +136,7 @@ class PieceEncoder:
         if not text:
             return b""
         if self._ranked and not self._has_special(text):
-            return self._ranked(text)
+            return self._by_rank(text)
         pieces = self._pieces(text)
         if pieces is None:
             return self._ids(text)

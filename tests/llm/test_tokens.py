@@ -55,7 +55,7 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
         assert pieces.count(text) == len(want)
 
     check()
-    for text in ODD:
+    for text in [*ODD, "a" + " " * 1_000_000 + "b"]:
         assert np.frombuffer(pieces.encode(text), "<u4").tolist() == ids_of(path, text)
 
 
