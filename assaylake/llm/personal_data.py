@@ -39,7 +39,7 @@ PATTERNS = {
 }
 #: Words with a digit or an at sign.
 _CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
-_IP = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
+_IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:

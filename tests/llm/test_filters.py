@@ -111,6 +111,7 @@ def test_personal_data_follows_the_rules(spark):
     rng = random.Random(6)
     pieces = ["a.b@c.de", "_x@y.z", "@", "1.2.3.4", ".300", "001.2.3.255", "4111 1111-1111 1111", "4111111111111111", "-1", " ", "+1 (262) 555-7240"]
     pieces += ["+", "(", "é", "😀", "word", "\n", "5", "+4912345678901", "5500005555555559", ".", "a@b.c-d.e_f@g.h"]
+    pieces += ["10.0.0.1", "0.000", "127.0.", "00.0256.0.1"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 14))) for _ in range(400)] + ["", None, "9" * 30_000, "a" * 30_000 + "@b", "1." * 9_000]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, spans string")
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if s.by_rule] for r in find_personal_data(docs).collect()}
