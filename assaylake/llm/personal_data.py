@@ -7,7 +7,8 @@ covers, such as a phone number without its country code:
 * the word in front of a seed is a lexical pattern (``phone:``, ``contact``);
 * patterns and the identifier-like words behind them form a graph. A pattern is as credible
   as the share of its occurrences that known identifiers follow, an identifier as credible
-  as its best pattern; both are scored in turns for ``ROUNDS`` rounds;
+  as its best pattern; both are scored in turns until nothing gains credit any more, so
+  what one pattern reveals can make the next one credible;
 * credible patterns mark the identifier-like words behind them, with the kind of their seeds.
 
 Every text is searched once for matches and once for how often patterns occur. Only matches
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from assaylake.operators.ordering import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 #: Distinct identifiers that must follow a pattern, and the share of its occurrences they make up.
 MIN_SEEDS = 3
 MIN_CREDIT = 0.5
+#: Credit is counted in whole parts of this, so that it settles.
+_FULL_CREDIT = 1000
 #: Characters of an identifier-like word at least, and of the text in front that hold its pattern.
 MIN_CHARS = 6
 _CONTEXT_CHARS = 64
@@ -114,8 +116,8 @@ def discover(known: DataFrame, candidates: DataFrame, texts: DataFrame) -> DataF
     promising = (
         seeds.unionByName(behind)
         .groupBy("pattern")
-        .agg(F.count(F.lit(1)).alias("followed"), F.count("kind").alias("seeded"))
-        .where(F.col("seeded") >= MIN_SEEDS)
+        .agg(F.count(F.lit(1)).alias("followed"))
+        .where(F.col("followed") >= MIN_SEEDS)
     )
     patterns = materialize(
         promising.join(_occurrences(texts), F.xxhash64("pattern") == F.col("word"), "left")
@@ -128,23 +130,27 @@ def discover(known: DataFrame, candidates: DataFrame, texts: DataFrame) -> DataF
     )
     if graph.isEmpty():
         return candidates.limit(0)
-    own = graph.where("kind IS NOT NULL").select("kind", "value", F.lit(1.0).alias("credit")).distinct()
-    credit, credible = own, None
-    for _ in range(ROUNDS):
+    own = graph.where("kind IS NOT NULL").select("kind", "value", F.lit(_FULL_CREDIT).cast("long").alias("credit")).distinct()
+    credit, before = own, None
+    while True:
         scored = graph.drop("kind").join(credit, "value")
-        credible = (
+        credible = materialize(
             scored.groupBy("pattern", "kind")
             .agg(
-                (F.sum(F.col("n") * F.col("credit")) / F.first("occurrences")).alias("credit"),
+                F.floor(F.sum(F.col("n") * F.col("credit")) / F.first("occurrences")).alias("credit"),
                 F.count_distinct("value").alias("values"),
             )
-            .where((F.col("credit") >= MIN_CREDIT) & (F.col("values") >= MIN_SEEDS))
+            .where((F.col("credit") >= MIN_CREDIT * _FULL_CREDIT) & (F.col("values") >= MIN_SEEDS))
         )
-        credible = materialize(credible.groupBy("pattern").agg(F.max(F.struct("credit", "kind")).alias("best")).select("pattern", "best.*"))
-        learned = graph.where("kind IS NULL").join(credible.withColumnRenamed("kind", "as"), "pattern")
-        credit = own.unionByName(learned.groupBy(F.col("as").alias("kind"), "value").agg(F.max("credit").alias("credit")))
-        credit = credit.groupBy("kind", "value").agg(F.max("credit").alias("credit"))
-    return candidates.drop("kind").join(credible.select("pattern", "kind"), "pattern").select(candidates.columns)
+        # Credit and values only ever grow, so equal sums mean that nothing changed.
+        reached = credible.agg(F.count(F.lit(1)), F.sum("credit"), F.sum("values")).first()
+        if reached[0] == 0 or reached == before:
+            break
+        before = reached
+        learned = graph.where("kind IS NULL").drop("kind").join(credible.select("pattern", "kind", "credit"), "pattern")
+        credit = own.unionByName(learned.select("kind", "value", "credit")).groupBy("kind", "value").agg(F.max("credit").alias("credit"))
+    best = credible.groupBy("pattern").agg(F.max(F.struct("credit", "kind")).alias("best")).select("pattern", "best.kind")
+    return candidates.drop("kind").join(best, "pattern").select(candidates.columns)
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:

@@ -128,6 +128,23 @@ def test_patterns_discover_other_identifiers(spark):
     assert len(got[0]) == 1 and got[0][0].by_rule and not got[200]
 
 
+def test_discovered_identifiers_reveal_further_patterns(spark):
+    """Made-up phone numbers: only the first word has numbers with a country code behind it.
+
+    Every further word is followed by numbers that the word before it revealed, and by new ones.
+    """
+    chain = ["phone:", "mobile:", "cell:", "desk:", "lab:", "night:"]
+    number = lambda hop, i: f"262-555-{hop}{i:03d}"
+    lines = [f"phone: +1 262 555 9{i:03d} today" for i in range(40)]
+    for hop, word in enumerate(chain):
+        lines += [f"{word} {number(hop, i)} today" for i in range(4)]
+        lines += [f"{word} {number(hop - 1, i)} today" for i in range(4) for _ in range(3) if hop]
+    lines += [f"part {number(7, i)} today" for i in range(9)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {s.value for r in find_personal_data(rows).collect() for s in r.spans if not s.by_rule}
+    assert found == {number(hop, i) for hop in range(len(chain)) for i in range(4)}
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     day = lambda n: dt.date(2024, 1, n)
     changes = [
