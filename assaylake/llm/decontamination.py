@@ -1,11 +1,11 @@
 """Finding benchmark passages in documents, also when they were edited.
 
-Benchmark items are cut into overlapping windows of ``WINDOW`` characters. By the q-gram
-lemma, a stretch of text within ``k`` edits of a window of ``m`` characters shares at least
-``m + 1 - q * (k + 1)`` of its q-grams with it, all of them near one diagonal (position in
-the document less position in the window). So the shared q-grams are counted per window in
-overlapping bands of diagonals, bands that reach the bound are kept, and an alignment
-restricted to the band tells whether the stretch really is within the edit budget.
+Every ``WINDOW`` characters of a benchmark item are a window, wherever they begin. By the
+q-gram lemma, a stretch of text within ``k`` edits of a window of ``m`` characters shares at
+least ``m + 1 - q * (k + 1)`` of its q-grams with it, all of them near one diagonal (position
+in the document less position in the item). So the shared q-grams are gathered per item in
+overlapping bands of diagonals, windows that hold enough of them are kept, and an alignment
+restricted to the band tells which of these really are within the edit budget.
 
 Documents are scanned where they lie; only the index of the benchmark travels. A benchmark
 beyond ``INDEX_CHARS`` characters is worked through in parts of at most about that size.
@@ -31,8 +31,8 @@ INDEX_CHARS = 20_000_000
 SCAN_CHARS = 1 << 20
 
 _FILTER_BITS = 22
-#: Added to diagonals so that those of text before a window's start stay positive.
-_SHIFT = WINDOW + BAND
+#: Windows in a row that are aligned together.
+_STRETCH = 1 << 11
 _BASE = 0x9E3779B97F4A7C15
 #: Null characters between documents: more than any edit budget, so nothing matches across.
 _GAP = "\0" * 16
@@ -62,48 +62,41 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 @dataclass
 class BenchmarkIndex:
-    """The windows of a part of the benchmark, and where each q-gram occurs in them."""
+    """A part of the benchmark, its items laid end to end, and where each q-gram occurs in it."""
 
-    item: np.ndarray  # per window: position of its item in ``ids``
-    codes: np.ndarray  # per window: its characters, filled up with -1
-    length: np.ndarray
-    budget: np.ndarray  # edits allowed
+    ids: list
+    codes: np.ndarray  # the characters of all items
+    item: np.ndarray  # per character: position of its item in ``ids``
+    begin: np.ndarray  # per item: its place in ``codes``
+    end: np.ndarray
+    length: np.ndarray  # per item: characters that must match
+    budget: np.ndarray  # edits allowed in them
     bound: np.ndarray  # q-grams that must be shared
-    grams: np.ndarray  # sorted q-gram hashes, each with a window and a place in it
-    window: np.ndarray
+    grams: np.ndarray  # sorted q-gram hashes, each with a place in ``codes``
     place: np.ndarray
     present: np.ndarray  # by hash prefix: whether any q-gram has it
-    ids: list
 
     @classmethod
     def of(cls, items: list[tuple[object, str | None]]) -> BenchmarkIndex:
-        ids, item, texts = [], [], []
-        for item_id, text in items:
-            text = normalised(text)
-            ids.append(item_id)
-            last = max(0, len(text) - WINDOW)
-            for at in [*range(0, last, WINDOW // 2), last]:
-                if len(text) >= Q:
-                    item.append(len(ids) - 1)
-                    texts.append(text[at : at + WINDOW])
-        length = np.array([len(t) for t in texts], dtype=np.int64)
-        codes = np.full((len(texts), WINDOW), -1, dtype=np.int64)
-        parts = [np.zeros(0, dtype=np.uint64)]
-        for i, text in enumerate(texts):
-            codes[i, : len(text)] = _codes(text)
-            parts.append(_grams(_codes(text)))
+        texts = [(item_id, normalised(text)) for item_id, text in items]
+        texts = [(item_id, text) for item_id, text in texts if len(text) >= Q]
+        size = np.array([len(text) for _, text in texts], dtype=np.int64)
+        end = np.cumsum(size)
+        codes, item = _codes("".join(text for _, text in texts)), np.repeat(np.arange(len(texts)), size)
+        length = np.minimum(size, WINDOW)
         budget = np.minimum((length * EDIT_SHARE).astype(np.int64), (length - Q) // Q)
-        grams = np.concatenate(parts)
-        window = np.repeat(np.arange(len(texts)), length - Q + 1)
-        place = np.concatenate([np.zeros(0, dtype=np.int64), *(np.arange(n - Q + 1) for n in length)])
+        grams = _grams(codes)
+        place = np.flatnonzero(np.arange(len(grams)) + Q <= end[item[: len(grams)]])
+        grams = grams[place]
         order = np.argsort(grams, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, dtype=bool)
         present[_slot(grams)] = True
         bound = length + 1 - Q * (budget + 1)
-        return cls(np.array(item, dtype=np.int64), codes, length, budget, bound, grams[order], window[order], place[order], present, ids)
+        ids = [item_id for item_id, _ in texts]
+        return cls(ids, codes, item, end - size, end, length, budget, bound, grams[order], place[order], present)
 
     def find(self, codes: np.ndarray) -> np.ndarray:
-        """Matches in a run of characters: rows (item, start, end, edits)."""
+        """Matching windows in a run of characters: rows (item, start, end, edits)."""
         none = np.zeros((0, 4), dtype=np.int64)
         if len(codes) < Q or not len(self.grams):
             return none
@@ -120,42 +113,69 @@ class BenchmarkIndex:
         at, first, times = at[times > 0], first[times > 0], times[times > 0]
         if not len(at):
             return none
-        entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        window = self.window[entry]
-        diagonal = np.repeat(at, times) - self.place[entry] + _SHIFT
+        place = self.place[np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())]
         # Twice as many half-bands as bands: every diagonal counts for the two it lies in.
-        half = diagonal // (BAND // 2)
-        keys, counts = np.unique(np.concatenate([window << 40 | half, window << 40 | half - 1]), return_counts=True)
-        window, band = keys >> 40, (keys & (1 << 40) - 1).astype(np.int64)
-        enough = counts >= self.bound[window]
-        window, start = window[enough], band[enough] * (BAND // 2) - _SHIFT
-        found = [self._align(codes, window[i : i + 4096], start[i : i + 4096]) for i in range(0, len(window), 4096)]
-        return np.concatenate([none, *found])
-
-    def _align(self, codes: np.ndarray, window: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Align windows with the text along the ``BAND`` diagonals from ``start`` on."""
-        slack = int(self.budget.max()) if len(self.budget) else 0
-        diagonals = np.arange(-slack, BAND + slack)
-        cost = np.zeros((len(window), len(diagonals)), dtype=np.int64)
-        result = cost
-        for i in range(int(self.length[window].max()) if len(window) else 0):
-            at = start[:, None] + diagonals + i
-            inside = (at >= 0) & (at < len(codes))
-            text = np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], -2)
-            step = cost + (text != self.codes[window, i][:, None])
-            step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
-            step = np.minimum.accumulate(step - diagonals, axis=1) + diagonals
-            cost = np.where((i < self.length[window])[:, None], step, cost)
-            result = cost
-        edits, best = result.min(1), result.argmin(1)
-        end = start + diagonals[best] + self.length[window]
-        good = edits <= self.budget[window]
-        rows = np.stack([self.item[window], end - self.length[window], end, edits], axis=1)
-        return rows[good]
+        half = (np.repeat(at, times) - place + len(self.codes)) // (BAND // 2) + 1
+        keys = np.unique(np.concatenate([half << 40 | place, half - 1 << 40 | place]))
+        band, place = keys >> 40, keys & (1 << 40) - 1
+        item = self.item[place]
+        # A window reaches its bound where so many shared q-grams in a row fit into it.
+        last = np.arange(len(keys)) + self.bound[item] - 1
+        real = last < len(keys)
+        last = np.where(real, last, 0)
+        room = self.length[item] - Q
+        enough = real & (band[last] == band) & (item[last] == item) & (place[last] - place <= room)
+        low = np.maximum(place[last] - room, self.begin[item])[enough]
+        high = np.minimum(place, self.end[item] - self.length[item])[enough]
+        band, item = band[enough], item[enough]
+        if not len(low):
+            return none
+        # Neighbouring windows share their characters, so they are aligned as one stretch.
+        apart = (band[1:] != band[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1] + WINDOW)
+        begin = np.flatnonzero(np.concatenate([[True], apart]))
+        low, high = low[begin], high[np.concatenate([begin[1:], [len(high)]]) - 1]
+        diagonal = (band[begin] - 1) * (BAND // 2) - len(self.codes)
+        pieces = (high - low) // _STRETCH + 1
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        low, high, diagonal = (np.repeat(x, pieces) for x in (low, high, diagonal))
+        low = low + nth * _STRETCH
+        high = np.minimum(high, low + _STRETCH - 1)
+        group = np.cumsum(high - low + WINDOW) // (8 * _STRETCH)
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(low)]
+        return np.concatenate([self._align(codes, low[a:b], high[a:b], diagonal[a:b]) for a, b in zip(cuts, cuts[1:])])
+
+    def _align(self, codes: np.ndarray, low: np.ndarray, high: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """Align the windows that begin from ``low`` to ``high`` along ``BAND`` diagonals from ``diagonal`` on."""
+        size = high - low + WINDOW
+        begin = np.repeat(np.cumsum(size) - size, size)
+        at = np.repeat(low, size) + np.arange(size.sum()) - begin
+        item = np.repeat(self.item[low], size)
+        place = at + np.repeat(diagonal, size) + np.arange(BAND)[:, None]
+        differs = codes.take(place, mode="clip") != self.codes.take(at, mode="clip")
+        differs |= (place < 0) | (place >= len(codes))
+        # A short item is filled up with characters that equal any other.
+        differs = (differs & (at < self.end[item])).view(np.uint8)
+        cost = np.zeros((BAND, len(at) - WINDOW + 1), dtype=np.uint8)
+        for i in range(WINDOW):
+            step = cost + differs[:, i : i + cost.shape[1]]
+            np.minimum(step[:-1], cost[1:] + 1, out=step[:-1])
+            for run in (1, 2, 4, 8):  # together more added characters than any budget allows
+                np.minimum(step[run:], step[:-run] + run, out=step[run:])
+            cost = step
+        edits, best = cost.min(0).astype(np.int64), cost.argmin(0)
+        at, item, place = at[: len(edits)], item[: len(edits)], place[0, : len(edits)]
+        good = (at <= np.repeat(high, size)[: len(edits)]) & (edits <= self.budget[item])
+        start = place + best
+        return np.stack([item, start, start + self.length[item], edits], axis=1)[good]
+
+
+def _passages(windows: pd.DataFrame) -> pd.DataFrame:
+    """One row per text and item, from the first to the last of its windows."""
+    return windows.groupby(["doc", "item"], as_index=False).agg({"start": "min", "end": "max", "edits": "min"})
 
 
 def _scan(texts: list[str], index: BenchmarkIndex):
-    """Matches in each of the texts: (position in ``texts``, item, start, end, edits)."""
+    """Passages in the texts: ``doc`` (position in ``texts``), ``item``, ``start``, ``end`` and ``edits``."""
     at = 0
     while at < len(texts):
         end, size = at, 0
@@ -167,10 +187,10 @@ def _scan(texts: list[str], index: BenchmarkIndex):
         codes = _codes(_GAP.join(group))
         # Slices of a long text overlap by more than a window and its band.
         for low in range(0, max(len(codes), 1), SCAN_CHARS):
-            rows = index.find(codes[low : low + SCAN_CHARS + 2 * (WINDOW + BAND)])
-            for item, start, stop, edits in rows.tolist():
-                which = int(np.searchsorted(starts, low + max(start, 0) + Q, "right")) - 1
-                yield at + which, item, low + start - int(starts[which]), low + stop - int(starts[which]), edits
+            item, start, stop, edits = index.find(codes[low : low + SCAN_CHARS + 2 * (WINDOW + BAND)]).T
+            which = np.searchsorted(starts, low + np.maximum(start, 0) + Q, "right") - 1
+            start, stop = low + start - starts[which], low + stop - starts[which]
+            yield _passages(pd.DataFrame({"doc": at + which, "item": item, "start": start, "end": stop, "edits": edits}))
         at = end
 
 
@@ -210,10 +230,8 @@ def _matcher(shared):
     def match(batches):
         for batch in batches:
             index, doc_ids = shared.value, batch["doc_id"].astype("Int64")
-            matches = pd.DataFrame(
-                _scan([normalised(t) for t in batch["text"]], index), columns=["doc", "item", "start", "end", "edits"]
-            )
-            one = matches.groupby(["doc", "item"], as_index=False).agg({"start": "min", "end": "max", "edits": "min"})
+            none = pd.DataFrame(columns=["doc", "item", "start", "end", "edits"], dtype="int64")
+            one = _passages(pd.concat([none, *_scan([normalised(t) for t in batch["text"]], index)]))
             yield pd.DataFrame(
                 {
                     "doc_id": doc_ids.iloc[one["doc"].astype(int)].reset_index(drop=True),

@@ -89,6 +89,17 @@ def test_benchmark_passages(spark):
     assert benchmark_passages(docs.limit(0), items).count() == 0
 
 
+def test_any_part_of_a_benchmark_item_is_found(spark):
+    """Passages of 80 characters from the middle of an item, wherever they begin, whole and with edits."""
+    rng = random.Random(8)
+    item, prose = words(rng, SOUTH, 120), lambda: words(rng, "qua zen pli dor", 20)
+    parts = [item[at : at + 80] for at in range(100, 140)]
+    parts += [f"{part[:20]}#{part[21:40]}{part[41:60]}%{part[60:]}" for part in parts]
+    docs = spark.createDataFrame([(i, f"{prose()} #{part}# {prose()}") for i, part in enumerate(parts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in benchmark_passages(docs, items).collect()} == set(range(80))
+
+
 def expected_spans(text: str) -> list[tuple]:
     """The rules in plain Python regular expressions."""
     digits = lambda v: re.sub("[^0-9]", "", v)
