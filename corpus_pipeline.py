@@ -4,8 +4,8 @@
 every document the step before it kept; ``run`` applies them to the documents table. All
 steps but the last return the columns of ``docs``.
 
-Rows that share an id are one document to the steps that drop whole ids; a row without an id
-is judged like any other. Empty tables pass through every step.
+Every row is judged by itself, also when it has no id or shares one with another row. Empty
+tables pass through every step.
 """
 
 from __future__ import annotations
@@ -21,18 +21,23 @@ from assaylake.tables import read_table
 MIN_LANGUAGE_SHARE = 0.4
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the documents whose ids are in the only column of ``dropped``."""
-    ids = dropped.toDF("_dropped").distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row, stored so that it stays the same in every pass."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose keys are not in the only column of ``dropped``, less the key."""
+    rows = materialize(dropped.toDF("_row").distinct())
+    return keyed.join(rows, "_row", "left_anti").drop("_row")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, and those in which no language prevails."""
-    labelled = language.identify_languages(docs, language.fit_on(docs))
+    keyed = _keyed(docs)
+    labelled = language.identify_languages(keyed, language.fit_on(keyed), id_col="_row")
     rejected = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE)
-    fate = materialize(labelled.where(rejected).select("doc_id"))
-    return _without(docs, fate)
+    return _without(keyed, labelled.where(rejected).select("doc_id"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,16 +56,21 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    fate = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return _without(docs, materialize(fate))
+    """Keep the document with the smallest id of every group of near duplicates; one without an id only if none has one."""
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicate_groups(keyed, id_col="_row", shingle_words=4, max_bits=4)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    members = materialize(keyed.select("_row", "doc_id").join(groups, "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return _without(keyed, members.select("_row").join(kept, "_row", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = decontamination.benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, materialize(leaks.select("doc_id")))
+    keyed = _keyed(docs)
+    leaks = decontamination.benchmark_passages(keyed, read_table(spark, data_dir, "benchmark"), id_col="_row")
+    return _without(keyed, leaks.select("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
