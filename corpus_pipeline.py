@@ -33,9 +33,16 @@ def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no language prevails."""
+    """Drop documents without a letter, and those in which no language prevails.
+
+    When no document is labelled, languages can't be told apart: only documents without a
+    letter are dropped.
+    """
+    model = language.fit_on(docs)
+    if model is None:
+        return docs.where(F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}"))
     keyed = _keyed(docs)
-    labelled = language.identify_languages(keyed, language.fit_on(keyed), id_col="_row")
+    labelled = language.identify_languages(keyed, model, id_col="_row")
     rejected = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE)
     return _without(keyed, labelled.where(rejected).select("doc_id"))
 

@@ -30,3 +30,8 @@ def test_rows_without_an_id_are_judged_one_by_one(spark, tmp_path):
     assert left(corpus_pipeline.identify_language, clean, "12 !") == [clean]
     assert left(corpus_pipeline.drop_near_duplicates, clean, copied, copied) == sorted([clean, copied])
     assert left(corpus_pipeline.drop_benchmark_leaks, clean, f"{clean} {item}") == [clean]
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "plain text", None), (2, "12 !", None), (3, None, None), (None, "été", None)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, None}
