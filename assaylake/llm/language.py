@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 DOCS_PER_LANGUAGE = 120
 FEATURE_SLOTS = 1 << 16
 FEATURES_PER_WORD = 24
+#: Letters of a word at most: its affixes, lexicon entry and trigrams fill the features.
+WORD_LETTERS = FEATURES_PER_WORD - 7 + 2
 #: Words that the lexicon keeps per language.
 LEXICON_WORDS = 2_000
 #: Words between two changes of language in the sequences that transitions are learned from.
@@ -38,20 +40,33 @@ _CHUNK = 256
 
 
 def words_of(text: str | None) -> list[str]:
-    """The lower-cased words: runs of letters."""
-    return _WORD.findall(text.lower()) if text else []
+    """The lower-cased words: runs of letters.
+
+    A run of more than ``WORD_LETTERS``, such as a clause in a script without spaces, is cut
+    into words of about equal length.
+    """
+    words = _WORD.findall(text.lower()) if text else []
+    if max(map(len, words), default=0) <= WORD_LETTERS:
+        return words
+    return [part for word in words for part in _parts(word)]
+
+
+def _parts(run: str) -> list[str]:
+    if len(run) <= WORD_LETTERS:
+        return [run]
+    size = -(-len(run) // -(-len(run) // WORD_LETTERS))
+    return [run[i : i + size] for i in range(0, len(run), size)]
 
 
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
     """Feature slots of a word: affixes of 1 to 3 letters, bigrams and trigrams, lexicon entry.
 
-    Long words contribute the n-grams of their first letters, up to ``FEATURES_PER_WORD``;
-    their suffixes come first and always count.
+    All trigrams of up to ``WORD_LETTERS`` letters count, and as many bigrams as there is room
+    for in ``FEATURES_PER_WORD``.
     """
-    short = word[:FEATURES_PER_WORD]
     names = [f"^{word[:n]}" for n in (1, 2, 3)] + [f"{word[-n:]}$" for n in (1, 2, 3)]
     names.append(f"={word}" if word in lexicon else "?")
-    names += [short[i : i + 3] for i in range(len(short) - 2)] + [short[i : i + 2] for i in range(len(short) - 1)]
+    names += [word[i : i + 3] for i in range(len(word) - 2)] + [word[i : i + 2] for i in range(len(word) - 1)]
     return [crc32(name.encode("utf-8", "surrogatepass")) % (FEATURE_SLOTS - 1) + 1 for name in names[:FEATURES_PER_WORD]]
 
 

@@ -59,6 +59,18 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(odd, None).collect()} == {"und"}
 
 
+def test_all_letters_of_a_long_run_count():
+    """Text without spaces that changes its language after the first letters."""
+    rng = random.Random(5)
+    texts = [words(rng, (NORTH, SOUTH)[i % 2], 40) for i in range(100)]
+    model = language.fit(texts, ["no", "es"] * 50)
+    run = (words(rng, SOUTH, 10)[:24] + words(rng, NORTH, 60)).replace(" ", "")
+    parts = language.words_of(run)
+    assert "".join(parts) == run and max(map(len, parts)) <= language.WORD_LETTERS
+    label = model.emissions(parts).argmax(1)
+    assert model.languages[np.bincount(label).argmax()] == "no" and model.languages[label[0]] == "es"
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(4)
     item, other, short = words(rng, SOUTH, 60), words(rng, NORTH, 60), words(rng, NORTH, 6)
