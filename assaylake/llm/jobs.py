@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.llm import (
+    centroid_clusters,
     chat,
     decontamination,
     exact_dedup,
     language,
     near_duplicates,
+    neighbour_graph,
     packing,
     personal_data,
+    ranked_search,
     token_counts,
     token_files,
 )
@@ -29,6 +32,7 @@ from assaylake.tables import checkpoint_root, read_table
 DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
 CONVERSATIONS = "conversations"
+EMBEDDINGS = "embeddings"
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -106,6 +110,22 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its cluster, its distance from the centroid, and the clusters' inertia."""
+    return centroid_clusters.cluster_vectors(read_table(spark, data_dir, EMBEDDINGS), clusters=16, rounds=3, dims=64)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, among all vectors."""
+    vectors = read_table(spark, data_dir, EMBEDDINGS)
+    return neighbour_graph.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, keep=20)
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's text best."""
+    return ranked_search.ranked_documents(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK), keep=20)
+
+
 def _count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
 
