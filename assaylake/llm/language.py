@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -22,8 +23,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Documents per language that the model is fitted on; with few languages this bounds the fit.
+#: Documents per language that the model is fitted on, and the longest text among them.
 DOCS_PER_LANGUAGE = 120
+FIT_CHARS = 200_000
 FEATURE_SLOTS = 1 << 16
 FEATURES_PER_WORD = 24
 #: Letters of a word at most: its affixes, lexicon entry and trigrams fill the features.
@@ -34,8 +36,14 @@ LEXICON_WORDS = 2_000
 SWITCH_WORDS = 12
 UNDETERMINED = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Fractions, superscripts and circled numbers are word characters to ``re``, but no letters.
+_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_BREAK = re.compile(rf"[\W\d_{_NUMERALS}]")
 _CACHE_WORDS = 300_000
+#: Characters of a text that are taken apart at a time, and words that are labelled at a time.
+_PART_CHARS = 1 << 20
+_PART_WORDS = 100_000
 _CHUNK = 256
 
 
@@ -223,21 +231,19 @@ def fit_on(
     """Fit on whole texts of at most ``docs_per_language`` labelled documents of each language.
 
     The documents are those with the smallest hashes of their ids, so every run picks the
-    same ones. None when no document has a label and a word.
+    same ones; texts of more than ``FIT_CHARS`` characters are passed over. None when no
+    document has a label and a word.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
-        labelled.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"))
-        .withColumn("nth", F.row_number().over(order))
-        .where(F.col("nth") <= docs_per_language)
-        .select(F.col("doc_id").alias("_picked"))
-    )
-    rows = (
-        labelled.join(F.broadcast(picked), F.col(id_col).eqNullSafe(F.col("_picked")), "left_semi")
-        .select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-        .collect()
+    labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) <= FIT_CHARS)).select(
+        F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
     )
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    first = F.row_number().over(order) <= docs_per_language
+    picked = labelled.select("doc_id", "lang").withColumn("first", first).where("first").select(F.col("doc_id").alias("_picked"))
+    found = labelled.join(F.broadcast(picked.distinct()), F.col("doc_id").eqNullSafe(F.col("_picked")), "left_semi")
+    # Rows that share an id, or have none, were all found by it.
+    by_text = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    rows = found.withColumn("nth", F.row_number().over(by_text)).where(F.col("nth") <= docs_per_language).collect()
     rows.sort(key=lambda r: (r.lang, str(r.doc_id), r.text))
     return fit([r.text for r in rows], [r.lang for r in rows])
 
@@ -257,25 +263,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches):
+        model = shared.value
         known: dict[str, int] = {}
-        table = np.zeros((0, len(shared.value.languages) if shared.value else 0))
+        table = np.zeros((0, len(model.languages) if model else 0))
         for batch in batches:
-            texts = [words_of(t) if shared.value else [] for t in batch["text"]]
-            if len(known) > _CACHE_WORDS:
-                known, table = {}, table[:0]
-            fresh = list({w for words in texts for w in words if w not in known})
-            if fresh:
-                known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
-                parts = [shared.value.emissions(fresh[i : i + 20_000]) for i in range(0, len(fresh), 20_000)]
-                table = np.concatenate([table, *parts])
-            out, at = [], 0
-            while at < len(texts):  # as many documents at a time as keep the messages small
-                end, size = at, 0
-                while end < len(texts) and (end == at or size + len(texts[end]) <= 200_000):
-                    size += len(texts[end])
-                    end += 1
-                out += _shares(texts[at:end], known, table, shared.value)
-                at = end
+            sums, lengths = np.zeros((len(batch), table.shape[1])), np.zeros(len(batch), dtype=np.int64)
+            for texts, parts in _word_parts(batch["text"] if model else []):
+                if len(known) > _CACHE_WORDS:
+                    known, table = {}, table[:0]
+                fresh = list({word for words in parts for word in words if word not in known})
+                if fresh:
+                    known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
+                    new = [model.emissions(fresh[i : i + 20_000]) for i in range(0, len(fresh), 20_000)]
+                    table = np.concatenate([table, *new])
+                size = np.array([len(words) for words in parts])
+                places = np.fromiter((known[word] for words in parts for word in words), dtype=np.int64, count=size.sum())
+                probable, _ = marginals(table[places], model.transition, size)
+                np.add.at(sums, texts, np.add.reduceat(probable, np.cumsum(size) - size, axis=0))
+                np.add.at(lengths, texts, size)
+            out = _shares(sums, lengths, model)
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"].astype("Int64"),
@@ -289,19 +295,35 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     return rows.mapInPandas(label, _RESULT)
 
 
-def _shares(texts: list[list[str]], known: dict[str, int], table: np.ndarray, model: LanguageModel | None) -> list[list[dict]]:
+def _word_parts(texts: Iterable[str | None]) -> Iterator[tuple[list[int], list[list[str]]]]:
+    """The words of all texts, some ``_PART_WORDS`` at a time: which texts, and their words.
+
+    A text of more than ``_PART_CHARS`` characters comes in several parts, cut between words.
+    """
+    which, parts, size = [], [], 0
+    for nth, text in enumerate(texts):
+        at = 0
+        while text and at < len(text):
+            cut = _BREAK.search(text, at + _PART_CHARS) if len(text) - at > _PART_CHARS else None
+            end = cut.start() if cut else len(text)
+            words, at = words_of(text[at:end]), end
+            if words:
+                which.append(nth)
+                parts.append(words)
+                size += len(words)
+            if size >= _PART_WORDS:
+                yield which, parts
+                which, parts, size = [], [], 0
+    if parts:
+        yield which, parts
+
+
+def _shares(sums: np.ndarray, lengths: np.ndarray, model: LanguageModel | None) -> list[list[dict]]:
     """For every text its languages and their shares of the words, largest first."""
-    if not model or not any(texts):
-        return [[] for _ in texts]
-    lengths = np.array([len(words) for words in texts])
-    places = np.fromiter((known[w] for words in texts for w in words), dtype=np.int64, count=lengths.sum())
-    probable, _ = marginals(table[places], model.transition, lengths)
-    full = lengths > 0
-    shares = np.zeros((len(texts), len(model.languages)))
-    shares[full] = np.add.reduceat(probable, (np.cumsum(lengths) - lengths)[full], axis=0) / lengths[full, None]
+    shares = sums / np.maximum(lengths, 1)[:, None]
     order = np.argsort(-shares, axis=1, kind="stable")
     return [
-        [{"lang": model.languages[j], "share": float(shares[i, j])} for j in order[i]] if full[i] else [] for i in range(len(texts))
+        [{"lang": model.languages[j], "share": float(shares[i, j])} for j in order[i]] if lengths[i] else [] for i in range(len(lengths))
     ]
 
 

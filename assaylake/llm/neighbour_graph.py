@@ -36,9 +36,11 @@ ORDER_LINKS = 16
 SETTLED = 0.2
 #: Nodes, and queries, that one task works on at a time.
 BLOCK_NODES = 1 << 14
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 2048
 #: Nearest nodes that a query keeps while it walks, per result asked for.
 BEAM = 6
+#: Nodes whose neighbours a query looks at in one round, best first.
+OPENED = 32
 #: Longest vectors that every query looks at first, besides its own surroundings.
 ENTRIES = 64
 
@@ -281,37 +283,38 @@ def _walk(graph: DataFrame, queries: DataFrame, entries: list[int], beam: int) -
         return rows
 
     def look(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        """Score what is asked for; what enters the beam is open."""
-        if not asked.num_rows:  # none of these queries goes on
+        """Score what is asked for; what enters the beam is open until its neighbours were asked for."""
+        if not asked.num_rows:  # nothing new is near these queries
             return rows
         asked = asked.sort_by("node")
         node, x, own = asked["node"].to_numpy(), unpack(asked["code"])[:, :-1], unpack(rows["code"])[:, :-1]
         out = {"beam": [], "score": [], "open": [], "ask": [[]] * len(own)}
-        for q, held, score, ask in zip(own, *(rows[c].to_pylist() for c in ("beam", "score", "ask"))):
+        for q, held, score, left, ask in zip(own, *(rows[c].to_pylist() for c in ("beam", "score", "open", "ask"))):
             ask = np.array(ask, dtype=np.int64)
             near = np.concatenate([np.array(held, dtype=np.int64), ask])
             score = np.concatenate([np.array(score, dtype=np.float32), x[np.searchsorted(node, ask)] @ q])
             top = np.lexsort((near, -score))[:beam]
             out["beam"].append(near[top])
             out["score"].append(score[top])
-            out["open"].append(near[top[top >= len(held)]])
+            out["open"].append(near[top[(top >= len(held)) | np.isin(near[top], left)]])
         return changed(rows, **out)
 
     def ask(rows: pa.Table, opened: pa.Table) -> pa.Table:
-        """Ask for the neighbours of open nodes."""
+        """Ask for the neighbours of the best open nodes."""
         near = dict(zip(opened["node"].to_pylist(), (x.values.to_numpy() for x in opened["near"])))
+        open_ = rows["open"].to_pylist()
         wanted = [
-            np.setdiff1d(np.concatenate([near[n] for n in now]), held) if now else []
-            for now, held in zip(rows["open"].to_pylist(), rows["beam"].to_pylist())
+            np.setdiff1d(np.concatenate([near[n] for n in nodes[:OPENED]]), held) if nodes else []
+            for nodes, held in zip(open_, rows["beam"].to_pylist())
         ]
-        return changed(rows, ask=wanted, open=[[]] * len(wanted))
+        return changed(rows, ask=wanted, open=[nodes[OPENED:] for nodes in open_])
 
     vectors, links = graph.select("node", "code"), graph.select("node", "near")
     while True:
         state = materialize(_meet(state, F.col("ask"), vectors, look, _WALK))
         if state.where(F.size("open") > 0).isEmpty():
             return state
-        state = materialize(_meet(state, F.col("open"), links, ask, _WALK))
+        state = materialize(_meet(state, F.slice("open", 1, OPENED), links, ask, _WALK))
 
 
 def _exact_scores(walked: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ changes become validity intervals, and every capture is held against the entries
 active when it was fetched, not against today's list.
 
 An entry is a domain (``example.org`` covers its subdomains), a host, or a host with leading
-path segments (``example.org/forum``). Of several active entries the most specific decides.
+path segments (``example.org/forum``; hosts ignore case, paths don't). Of several active entries the most specific decides.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ def list_intervals(changes: DataFrame) -> DataFrame:
     at one time, removal counts before blocking and blocking before allowing. Rows without
     entry, time or action are ignored.
     """
+    given = F.rtrim(F.trim("entry"), F.lit("/"))
+    host = F.substring_index(given, "/", 1)
     clean = changes.select(
-        F.rtrim(F.lower(F.trim("entry")), F.lit("/")).alias("entry"), "changed_at", F.lower(F.trim("action")).alias("action"), "category"
+        F.concat(F.lower(host), F.substring(given, F.length(host) + 1, F.length(given))).alias("entry"), "changed_at", F.lower(F.trim("action")).alias("action"), "category"
     ).where(F.col("changed_at").isNotNull() & (F.col("entry") != "") & F.col("action").isin(BLOCK, ALLOW, REMOVE))
     # The action names are in alphabetical order of precedence.
     single = clean.groupBy("entry", "changed_at").agg(F.max(F.struct("action", "category")).alias("change"))
@@ -47,7 +49,7 @@ def entry_candidates(url: Column, path_depth: int) -> Column:
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     if not path_depth:
         return domains
-    path = F.trim(F.lower(F.regexp_extract(url, _URL, 2)), F.lit("/"))
+    path = F.trim(F.regexp_extract(url, _URL, 2), F.lit("/"))
     segments = F.slice(F.split(path, "/+", path_depth + 1), 1, path_depth)
     paths = F.transform(
         F.sequence(F.lit(1), F.size(segments)), lambda i: F.concat(host, F.lit("/"), F.array_join(F.slice(segments, 1, i), "/"))

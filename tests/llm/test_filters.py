@@ -59,6 +59,26 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(odd, None).collect()} == {"und"}
 
 
+def test_only_letters_make_words(monkeypatch):
+    assert language.words_of("x² ½ ① Ⅷ Straße_2été") == ["x", "straße", "été"]
+    monkeypatch.setattr(language, "_PART_CHARS", 10)
+    monkeypatch.setattr(language, "_PART_WORDS", 3)
+    texts = ["one two three four five six", None, "½", "seven", "x" * 15 + " end"]
+    found = {}
+    for which, parts in language._word_parts(texts):
+        for text, words_ in zip(which, parts):
+            found.setdefault(text, []).extend(words_)
+    assert found == {i: language.words_of(texts[i]) for i in (0, 3, 4)}
+
+
+def test_rows_fetched_to_fit_are_bounded(spark, monkeypatch):
+    """Rows that share an id or have none, and a text beyond the limit."""
+    monkeypatch.setattr(language, "fit", lambda texts, languages: list(zip(texts, languages)))
+    rows = [(None if i % 2 else 7, f"text {i}", "no") for i in range(3_000)] + [(1, "x" * (language.FIT_CHARS + 1), "es"), (2, "y", "es")]
+    fetched = language.fit_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"), docs_per_language=50)
+    assert len(fetched) == 51 and fetched[0] == ("y", "es")
+
+
 def test_all_letters_of_a_long_run_count():
     """Text without spaces that changes its language after the first letters."""
     rng = random.Random(5)
@@ -190,13 +210,14 @@ def test_captures_meet_the_list_of_their_day(spark):
         (9, "no url", day(25)),
         (10, "http://example.org", None),
         (4, "http://example.org", day(25)),
+        (11, "http://GOOD.example.org/A/b", day(25)),
     ]
     frame = spark.createDataFrame(captures, "page_id long, url string, fetched_at date")
     lists = spark.createDataFrame(changes, "entry string, changed_at date, action string, category string")
     got = judge_captures(frame, lists).collect()
     assert len(got) == len(captures)
-    assert {r.page_id for r in got if r.blocked} == {2, 4, 6}
-    assert {r.page_id: r.category for r in got if r.entry} == {2: "spam", 4: "scam", 5: "fine", 6: "scam"}
+    assert {r.page_id for r in got if r.blocked} == {2, 4, 6, 11}
+    assert {r.page_id: r.category for r in got if r.entry} == {2: "spam", 4: "scam", 5: "fine", 6: "scam", 11: "scam"}
     assert not any(r.blocked for r in judge_captures(frame, lists.limit(0)).collect())
 
 
