@@ -36,8 +36,8 @@ def schema_faults(schema: S.StructType, expected: Mapping[str, str]) -> list[str
 
 
 def require(df: DataFrame, expected: Mapping[str, str], what: str) -> None:
-    """Fail when ``df`` has no row or doesn't serve ``expected``; reads at most one row."""
-    if faults := schema_faults(df.schema, expected):
-        raise UnlikeSchemaError(f"{what}: {'; '.join(faults)}")
+    """Fail when ``df`` has no row, whatever its columns, or doesn't serve ``expected``; reads at most one row."""
     if df.isEmpty():
         raise EmptyFrameError(f"{what} has no rows")
+    if faults := schema_faults(df.schema, expected):
+        raise UnlikeSchemaError(f"{what}: {'; '.join(faults)}")

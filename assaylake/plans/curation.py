@@ -74,7 +74,8 @@ def protein_version_history(spark: SparkSession, data_dir: str, lake: str | None
 
     The history table lives in the lake with the list of runs merged so far. A first call
     builds it from every staged run in one job; later calls merge each run not yet seen,
-    in ascending order, closing the versions it replaces. A rerun changes nothing.
+    in ascending order, closing the versions it replaces. When a run arrives after later ones,
+    the proteins it holds get their history anew. A rerun changes nothing.
     """
     root = T.job_lake(spark, "protein_version_history", lake)
     path, done_path = f"{root}/protein_version_history", f"{root}/protein_version_history_runs"
@@ -86,6 +87,11 @@ def protein_version_history(spark: SparkSession, data_dir: str, lake: str | None
         return sink.read(spark, path)
     done = sink.read(spark, done_path)
     new_runs = [r[0] for r in runs.join(done, "run_id", "left_anti").orderBy("run_id").collect()]  # one row per run
+    if new_runs and new_runs[0] < (done.agg(F.max("run_id")).first()[0] or 0):
+        known = records.join(done, "run_id", "left_semi").unionByName(records.where(F.col("run_id").isin(new_runs)))
+        sink.replace(materialize(H.rebuild_proteins(sink.read(spark, path), known, new_runs)), path)
+        sink.append(spark.createDataFrame([(r,) for r in new_runs], "run_id long"), done_path)
+        return sink.read(spark, path)
     for run in new_runs:
         merged = materialize(H.merge_run_into_history(sink.read(spark, path), records.where(F.col("run_id") == run)))
         sink.replace(merged.select(*H.HISTORY_COLUMNS), path)

@@ -7,6 +7,7 @@ output is approximate, learned or time-dependent have none.
 
 from __future__ import annotations
 
+from assaylake.plans.candidates import CANDIDATE_SHORTLIST
 from assaylake.plans.exposure import PK_EXPOSURE_BY_DOSE_GROUP, PK_PARAMETERS
 
 # White space as trimmed by the jobs: RE2 \s, vertical tab, Unicode separators (no-break
@@ -499,4 +500,5 @@ BY_JOB = {
     "binding_affinity_drift": BINDING_AFFINITY_DRIFT,
     "pk_exposure_by_dose_group": PK_EXPOSURE_BY_DOSE_GROUP,
     "pk_parameters": PK_PARAMETERS,
+    "candidate_shortlist": CANDIDATE_SHORTLIST,
 }

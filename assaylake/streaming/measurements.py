@@ -41,19 +41,30 @@ def _batch_part(path: str, batch_id: int) -> str:
 
 
 def ingest_writer(table: str, rejected: str):
-    """The per-batch writer of :func:`start_ingest` (idempotent for a given batch id)."""
+    """The per-batch writer of :func:`start_ingest` (idempotent for a given batch id).
+
+    Of a batch it needs ``source_file`` alone and reads the rows from those files.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # One entry per file of the batch, which ``max_files_per_trigger`` bounds.
         files = [r.source_file for r in batch.select("source_file").distinct().collect()]
         read = batch.sparkSession.read
         unlike = [f for f in files if schema_faults(read.parquet(f).schema, MEASUREMENT_KINDS)]
-        gaps = F.col("source_file").isin(unlike)
+        like = [f for f in files if f not in unlike]
+        # Rows of a file with another kind of value can't be read as measurements, only counted.
+        rows = batch.sparkSession.createDataFrame([], f"{MEASUREMENT_SCHEMA}, source_file string")
+        if like:
+            rows = read.schema(MEASUREMENT_SCHEMA).parquet(*like).withColumn("source_file", F.col("_metadata.file_path"))
+        gaps = F.lit(False)
         for c in REQUIRED_FILLED:
             gaps = gaps | F.col(c).isNull()
-        per_file = batch.groupBy("source_file").agg(F.count_if(gaps).alias("n_bad"), F.count(F.lit(1)).alias("n_rows"))
+        n_rows = F.count(F.lit(1)).alias("n_rows")
+        per_file = rows.groupBy("source_file").agg(F.count_if(gaps).alias("n_bad"), n_rows)
+        refused = batch.where(F.col("source_file").isin(unlike)).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_bad"), n_rows)
+        per_file = per_file.unionByName(refused)
         bad = per_file.where(F.col("n_bad") > 0)
-        good = batch.join(bad.select("source_file"), "source_file", "left_anti")
+        good = rows.join(bad.select("source_file"), "source_file", "left_anti")
         bad.write.mode("overwrite").parquet(_batch_part(rejected, batch_id))
         good.select(*MEASUREMENT_COLUMNS).write.mode("overwrite").parquet(_batch_part(table, batch_id))
 
@@ -67,7 +78,9 @@ def start_ingest(stream: DataFrame, table: str, rejected: str, checkpoint: str,
     required one empty is listed in ``rejected`` and none of its rows are appended. Each batch writes to its
     own ``batch_id`` folder with overwrite, so a replayed batch replaces itself.
     """
-    return _start(stream.writeStream.foreachBatch(ingest_writer(table, rejected)), checkpoint, trigger)
+    # Only file names stream; each batch checks its files before it reads their rows.
+    names = stream.select("source_file")
+    return _start(names.writeStream.foreachBatch(ingest_writer(table, rejected)), checkpoint, trigger)
 
 
 def _start(writer, checkpoint: str, trigger: dict | None):
@@ -170,7 +183,7 @@ def start_sample_day_windows(
     """Count measurements per sample-day window, routing rows that arrive too late aside.
 
     The event time is the parsed sample date. The watermark is the latest sample date
-    seen in earlier batches minus ``lateness_days``; a row whose sample date falls before
+    (not more than ``lateness_days`` after its row's arrival) seen in earlier batches minus ``lateness_days``; a row whose sample date falls before
     it, or whose date does not parse, goes to ``late_measurements`` instead of being
     counted. Each batch records the latest sample date it saw, so a replayed batch uses
     the same watermark as its first attempt.
@@ -195,7 +208,9 @@ def start_sample_day_windows(
             start = F.date_sub(F.col("sample_day"), F.pmod(F.datediff(F.col("sample_day"), F.lit("1970-01-01")), F.lit(window_days)))
             counted = tagged.where(~F.col("_late")).groupBy(start.alias("window_start")).agg(F.count(F.lit(1)).alias("n_rows"))
             counted.write.mode("overwrite").parquet(_batch_part(f"{lake}/sample_day_window_counts", batch_id))
-            seen = tagged.agg(F.max("sample_day").alias("max_day")).select(F.lit(batch_id).alias("batch_id"), "max_day")
+            # A date far behind the row's arrival is a typing error and says nothing about time.
+            dated = F.when(F.col("sample_day") <= F.date_add(F.to_date("recorded_at"), lateness_days), F.col("sample_day"))
+            seen = tagged.agg(F.max(dated).alias("max_day")).select(F.lit(batch_id).alias("batch_id"), "max_day")
             # Folder key differs from the batch_id column so both can be read back together.
             seen.write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
         finally:

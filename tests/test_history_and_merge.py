@@ -107,3 +107,19 @@ def test_current_state_jobs_rerun_on_the_same_lake(spark, tmp_path):
     once = sorted(tuple(r) for r in measurement_corrections_upsert(spark, d, lake=lake).collect())
     twice = sorted(tuple(r) for r in measurement_corrections_upsert(spark, d, lake=lake).collect())
     assert once == twice and len(once) == 7
+
+
+def test_runs_merged_in_any_order_give_the_full_history(spark, tmp_path):
+    from assaylake.plans.curation import protein_version_history
+
+    records, want = _records(spark), None
+    for nth, waves in enumerate(([range(1, 7)], [[1, 2, 5], [3, 6], [4]], [[6], [1], [2, 3, 4, 5]])):
+        lake, seen = str(tmp_path / f"lake{nth}"), []
+        for wave, runs in enumerate(waves):
+            seen += runs
+            data = str(tmp_path / f"data{nth}-{wave}")
+            records.where(F.col("run_id").isin(seen)).write.parquet(f"{data}/protein_records.parquet")
+            history = protein_version_history(spark, data, lake)
+        got = sorted(map(str, history.collect()))
+        want = want or got
+        assert got == want

@@ -50,9 +50,22 @@ def test_files_with_gaps_in_required_columns_are_rejected_whole(spark, tmp_path)
     assert spark.read.parquet(rejected).select(F.sum("n_rows")).first()[0] == 3
 
 
+def test_files_with_another_kind_of_value_are_rejected_and_the_stream_goes_on(spark, tmp_path):
+    landing, table, rejected, cp = (str(tmp_path / p) for p in ("landing", "table", "rejected", "cp"))
+    _land(spark, landing, _rows(0, 4))
+    texts = spark.createDataFrame(_rows(50, 3), SCHEMA).withColumn("concentration_ug_ml", F.lit("high"))
+    texts.coalesce(1).write.mode("append").parquet(landing)
+    _run(SM.start_ingest(SM.measurement_stream(spark, landing), table, rejected, cp))
+    _land(spark, landing, _rows(4, 2))
+    _run(SM.start_ingest(SM.measurement_stream(spark, landing), table, rejected, cp))
+    assert sorted(r.obs_id for r in SM.read_batched(spark, table).collect()) == list(range(6))
+    assert [(r.n_bad, r.n_rows) for r in spark.read.parquet(rejected).collect()] == [(3, 3)]
+
+
 def test_replayed_batch_replaces_itself(spark, tmp_path):
     table, rejected = str(tmp_path / "table"), str(tmp_path / "rejected")
-    batch = spark.createDataFrame(_rows(0, 6), SCHEMA).withColumn("source_file", F.lit("f1"))
+    _land(spark, str(tmp_path / "landing"), _rows(0, 6))
+    batch = spark.read.parquet(str(tmp_path / "landing")).withColumn("source_file", F.col("_metadata.file_path"))
     write = SM.ingest_writer(table, rejected)
     write(batch, 0)
     write(batch, 0)  # the same batch again, as after a failure before its commit
@@ -112,3 +125,14 @@ def test_sample_day_windows_route_late_rows_aside(spark, tmp_path):
     assert counted + len(late) == len(rows)
     # Rows sampled more than three days before 2025-03-05 arrived after that date was seen.
     assert {str(r.sample_day) for r in late if r.sample_day} == {"2025-01-01", "2025-03-01", "2025-02-20"}
+
+
+def test_a_date_after_arrival_delays_nothing(spark, tmp_path):
+    """A made-up typing error: one sample dated 2099."""
+    landing, lake, cp = str(tmp_path / "landing"), str(tmp_path / "lake"), str(tmp_path / "cp")
+    rows = [r for r in _dated_rows() if r[3] not in ("bad", None)]
+    _land(spark, landing, [(*rows[0][:3], "01/01/2099", *rows[0][4:]), *rows[1:5]])
+    _run(SM.start_sample_day_windows(SM.measurement_stream(spark, landing), lake, cp, lateness_days=100))
+    _land(spark, landing, rows[5:])
+    _run(SM.start_sample_day_windows(SM.measurement_stream(spark, landing), lake, cp, lateness_days=100))
+    assert sum(r.n_rows for r in SM.read_sample_day_windows(spark, lake).collect()) == len(rows)

@@ -14,7 +14,7 @@ def test_names_and_kinds_are_checked(spark):
     with pytest.raises(V.UnlikeSchemaError, match="levels: no column batch"):
         V.require(df, {"batch": V.TEXT}, "levels")
     with pytest.raises(V.EmptyFrameError, match="levels has no rows"):
-        V.require(df.limit(0), {"sample": V.TEXT}, "levels")
+        V.require(df.limit(0), {"batch": V.TEXT}, "levels")  # empty first, whatever it lacks
 
 
 def test_clean_table_leaves_the_source(spark, tmp_path):
