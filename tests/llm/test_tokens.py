@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -59,6 +60,14 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
         assert np.frombuffer(pieces.encode(text), "<u4").tolist() == ids_of(path, text)
 
 
+def test_a_tokenizer_that_keeps_case_is_left_to_the_library(tmp_path):
+    spec = json.loads(Tokenizer.from_file(os.path.join(FOLDER, FILES[0])).to_str())
+    spec["normalizer"] = None
+    (tmp_path / "cased.json").write_text(json.dumps(spec))
+    text = "Hello World, été isn't HERE"
+    assert np.frombuffer(PieceEncoder(str(tmp_path / "cased.json")).encode(text), "<u4").tolist() == ids_of(str(tmp_path / "cased.json"), text)
+
+
 def test_token_counts(spark):
     path = os.path.join(FOLDER, FILES[0])
     docs = spark.createDataFrame([*enumerate(ODD), (1, ""), (None, "no id")], "doc_id long, text string")
