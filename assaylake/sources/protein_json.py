@@ -13,8 +13,8 @@ Verdicts, first failing check wins:
 - ``missing_metrics``: a record lacks ``developability_metrics`` or has it null;
 - ``ok``.
 
-A document that repeats a key in one object counts as invalid unless the session sets
-``spark.sql.variant.allowDuplicateKeys``; then the last value of the key holds.
+Where an object repeats a key, its last value holds. VARIANT refuses such documents, so those it
+does not parse are read a second time, record by record, into the fields that are staged.
 """
 
 from __future__ import annotations
@@ -53,14 +53,34 @@ def _get(v: Column, path: str) -> Column:
     return F.variant_get(v, path, "variant")
 
 
+#: A record as far as it is staged; values are cast later, as those of other documents are.
+_RECORD = ", ".join(f"{name} string" for name, _ in INFO_FIELDS)
+_RECORD += f", {METRICS_FIELD} struct<{', '.join(f'{name}: string' for name in METRIC_FIELDS)}>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _with_last_values(pair: Column) -> Column:
+    """The document in front of the end mark as a VARIANT in which every key has its last value."""
+    parts = F.from_json(pair, "array<string>", _STRICT)
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END)
+    text = F.when(whole, F.get(parts, F.lit(0)))
+    keys = F.json_object_keys(text)
+    records = F.from_json(F.from_json(text, "proteins string", _STRICT)["proteins"], "array<string>", _STRICT)
+    staged = F.transform(records, lambda record: F.from_json(record, _RECORD, _STRICT))
+    document = F.when(F.array_contains(keys, "proteins"), F.to_variant_object(F.struct(staged.alias("proteins")))).otherwise(
+        F.to_variant_object(F.struct(F.lit(0).alias("other")))
+    )
+    return F.when(keys.isNotNull(), document).when(text.isNotNull(), F.parse_json(F.lit("0")))
+
+
 def with_verdicts(docs: DataFrame) -> DataFrame:
     """Documents with ``verdict``, ``n_records``, ``n_without_id`` and the record array ``_records``."""
     # The parser ignores text behind a value, so the body is parsed as the first of exactly
     # two array elements, the second being a mark: anything behind the document breaks that.
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f', "{_END}"]')))
-    parsed = docs.withColumn("_pair", F.try_variant_get(pair, "$", "array<variant>"))
+    pair = F.concat(F.lit("["), F.col("body"), F.lit(f', "{_END}"]'))
+    parsed = docs.withColumn("_pair", F.try_variant_get(F.try_parse_json(pair), "$", "array<variant>"))
     whole = (F.size("_pair") == 2) & (F.try_variant_get(F.get("_pair", F.lit(1)), "$", "string") == _END)
-    parsed = parsed.withColumn("_v", F.when(whole, F.get("_pair", F.lit(0)))).drop("_pair")
+    parsed = parsed.withColumn("_v", F.when(whole, F.get("_pair", F.lit(0))).when(F.col("_pair").isNull(), _with_last_values(pair))).drop("_pair")
     is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     proteins = _get(F.col("_v"), "$.proteins")
     records = F.try_variant_get(proteins, "$", "array<variant>")

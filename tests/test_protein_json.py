@@ -34,6 +34,16 @@ DOCS = {
     "null_array.json": json.dumps({"proteins": None}),
     "not_array.json": json.dumps({"proteins": {"a": 1}}),
     "no_metrics.json": json.dumps({"proteins": [REC, {k: v for k, v in REC.items() if k != "developability_metrics"}]}),
+    "repeated_keys.json": '{"proteins": null, "proteins": [{"protein_id": "A", "protein_id": "B", "target": "x\\ny", "molecular_weight_da": 5, '
+    '"developability_metrics": null, "developability_metrics": {"stability_score": 1, "stability_score": 0.5}}, '
+    '{"protein_id": "C", "developability_metrics": {}}]}',
+    "repeated_then_text.json": '{"proteins": [], "proteins": []} more',
+    "repeated_then_value.json": '{"proteins": [], "proteins": []}, 1',
+    "repeated_without_proteins.json": '{"a": 1, "a": 2}',
+    "repeated_null.json": '{"proteins": [], "proteins": null}',
+    "repeated_in_array.json": '[{"a": 1, "a": 2}]',
+    "repeated_no_metrics.json": '{"proteins": [{"protein_id": "A", "protein_id": null}]}',
+    "repeated_single_quotes.json": "{'proteins': [], 'proteins': []}",
     "null_metrics.json": json.dumps({"proteins": [{**REC, "developability_metrics": None}]}),
 }
 
