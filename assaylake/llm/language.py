@@ -36,14 +36,12 @@ LEXICON_WORDS = 2_000
 SWITCH_WORDS = 12
 UNDETERMINED = "und"
 
-# Fractions, superscripts and circled numbers are word characters to ``re``, but no letters.
-_NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
-_BREAK = re.compile(rf"[\W\d_{_NUMERALS}]")
-_CACHE_WORDS = 300_000
+_WORD = re.compile(r"[^\W\d_]+")
+_BREAK = re.compile(r"[\W\d_]")
+_CACHE_WORDS = 600_000
 #: Characters of a text that are taken apart at a time, and words that are labelled at a time.
 _PART_CHARS = 1 << 20
-_PART_WORDS = 100_000
+_PART_WORDS = 200_000
 _CHUNK = 256
 
 
@@ -54,6 +52,8 @@ def words_of(text: str | None) -> list[str]:
     into words of about equal length.
     """
     words = _WORD.findall(text.lower()) if text else []
+    if not all(map(str.isalpha, words)):  # fractions, superscripts and circled numbers are no letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if max(map(len, words), default=0) <= WORD_LETTERS:
         return words
     return [part for word in words for part in _parts(word)]
