@@ -377,6 +377,18 @@ SELECT protein_id, sequence, molecular_weight_da, theoretical_pi, structure_type
 FROM {_LATEST_RECORDS}
 """
 
+CURRENT_PROTEIN_MASTER = f"""
+SELECT r.protein_id, r.sequence, r.molecular_weight_da, r.theoretical_pi, r.structure_type, r.target, r.assay_notes,
+       r.aggregation_score AS agg_score, r.stability_score AS stab_score, r.expression_level_mg_L AS expression_level,
+       s.n_mice_tested, s.n_tissues_tested, s.overall_mean_conc, l.last_run_id
+FROM ({LATEST_PROTEIN_VERSION}) r
+LEFT JOIN (SELECT protein_id, count(DISTINCT mouse_id) AS n_mice_tested, count(DISTINCT tissue) AS n_tissues_tested,
+                  avg(concentration_ug_ml) AS overall_mean_conc FROM {_LATEST_MEAS} GROUP BY protein_id) s USING (protein_id)
+LEFT JOIN (SELECT protein_id, max(run_id) AS last_run_id
+           FROM (SELECT protein_id, run_id FROM protein_records UNION ALL SELECT protein_id, run_id FROM in_vivo_measurements)
+           GROUP BY protein_id) l USING (protein_id)
+"""
+
 PROTEIN_VERSION_HISTORY = """
 WITH pr AS (SELECT protein_id, run_id, sequence, molecular_weight_da, theoretical_pi, structure_type, target,
                    developability_metrics.aggregation_score AS aggregation_score,
@@ -487,6 +499,7 @@ BY_JOB = {
     "standardize_measurements": STANDARDIZE_MEASUREMENTS,
     "standardize_bindings": STANDARDIZE_BINDINGS,
     "latest_protein_version": LATEST_PROTEIN_VERSION,
+    "maintain_protein_master": CURRENT_PROTEIN_MASTER,
     "protein_version_history": PROTEIN_VERSION_HISTORY,
     "sequence_duplicates": SEQUENCE_DUPLICATES,
     "clean_binding_affinity": CLEAN_BINDING_AFFINITY,

@@ -9,7 +9,7 @@ updates gives the same table, so a replayed micro-batch is harmless.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,31 +32,55 @@ def _delete_own_folder(spark: SparkSession, path: str) -> None:
         return
 
 
-def merge_into(
+def _rewrite_buckets(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int,
+    combine: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> None:
-    """Upsert ``updates`` into the bucketed table at ``path``; per key the row first in ``order`` wins."""
+    """Swap the buckets that ``updates`` touch for ``combine(their present rows, updates)``."""
     upd = updates.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     touched = [r[0] for r in upd.select(BUCKET_COL).distinct().collect()]  # at most `buckets` values
     if not touched:
         return
+    current = None
     if sink.exists(spark, path):
         current = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
-        candidates = current.unionByName(upd.select(*current.columns))
-    else:
-        candidates = upd
-    merged = latest_per_key(candidates, keys, order)
+        upd = upd.select(*current.columns)
     staging = f"{path}.staging/{uuid.uuid4().hex}"
+    merged = combine(current, upd).hint("rebalance", BUCKET_COL)  # few files a bucket, and large buckets split
     merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
     sink.replace_partitions(spark.read.parquet(staging), path, [BUCKET_COL])
     _delete_own_folder(spark, staging)
 
 
+def merge_into(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Upsert ``updates`` into the bucketed table at ``path``; per key the row first in ``order`` wins."""
+
+    def winners(current: DataFrame | None, new: DataFrame) -> DataFrame:
+        return latest_per_key(new if current is None else current.unionByName(new), keys, order)
+
+    _rewrite_buckets(spark, path, updates, keys, buckets, winners)
+
+
+def put_rows(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Put ``rows``, one per key and none null, into the bucketed table at ``path`` in place of the keys' present rows."""
+
+    def replaced(current: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if current is None else current.join(new, list(keys), "left_anti").select(*new.columns).unionByName(new)
+
+    _rewrite_buckets(spark, path, rows, keys, buckets, replaced)
+
+
 def read_current(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The current-state table without its bucket column, in ``columns`` order."""
     return spark.read.parquet(path).select(*columns)
