@@ -6,6 +6,8 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from assaylake.sources import binding_csv as B
+from assaylake.streaming import files as SF
 from assaylake.streaming import measurements as SM
 
 SCHEMA = SM.MEASUREMENT_SCHEMA
@@ -136,3 +138,23 @@ def test_a_date_after_arrival_delays_nothing(spark, tmp_path):
     _land(spark, landing, rows[5:])
     _run(SM.start_sample_day_windows(SM.measurement_stream(spark, landing), lake, cp, lateness_days=100))
     assert sum(r.n_rows for r in SM.read_sample_day_windows(spark, lake).collect()) == len(rows)
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    """Made-up binding files and documents: the number of batches follows their size, not their number."""
+    bindings, documents = tmp_path / "bindings", tmp_path / "documents" / "run_id=3"
+    bindings.mkdir()
+    documents.mkdir(parents=True)
+    header = ",".join(B.REQUIRED_COLUMNS)
+    for i in range(12):
+        (bindings / f"b{i}.csv").write_text(f"{header}\nP{i},01/02/2025,1.0,2.0,3.0,25.0,PBS,A\n")
+        (documents / f"d{i}.json").write_text("{}")
+    lines = SF.binding_line_stream(spark, str(bindings), max_bytes_per_trigger=1 << 20)
+    _run(SF.start_binding_ingest(lines, str(tmp_path / "staged"), str(tmp_path / "report"), str(tmp_path / "cp1"), 7))
+    rows = spark.read.parquet(str(tmp_path / "staged"))
+    assert sorted(r.protein_id for r in rows.collect()) == sorted(f"P{i}" for i in range(12))
+    assert rows.select("batch_id").distinct().count() == 1
+    bodies = SF.document_stream(spark, str(tmp_path / "documents"), max_bytes_per_trigger=1 << 20)
+    _run(SF.start_document_ingest(bodies, str(tmp_path / "lake"), str(tmp_path / "cp2")))
+    rejected = spark.read.parquet(str(tmp_path / "lake" / "rejected_protein_documents"))
+    assert (rejected.count(), rejected.select("batch_id").distinct().count()) == (12, 1)
