@@ -63,6 +63,42 @@ def pk_stats(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:
     return measurements.groupBy(*keys).agg(*concentration_stats())
 
 
+def summary_parts(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What some of the rows add to :func:`pk_stats`; :func:`summary_of_parts` puts parts together."""
+    values = [F.count(CONC).cast("double").alias("n_values"), F.sum(CONC).alias("total")]
+    return measurements.groupBy(*keys).agg(*concentration_stats(), *values)
+
+
+def summary_of_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`pk_stats` of all rows, from the :func:`summary_parts` of each share of them.
+
+    Squared deviations are added pairwise, which keeps a small spread around a large mean.
+    """
+    n, std = F.col("n_values"), F.coalesce("std_concentration", F.lit(0.0))
+    part = F.struct(n.alias("n"), F.col("mean_concentration").alias("mean"), (std * std * (n - 1)).alias("squares"))
+
+    def add(a: Column, b: Column) -> Column:
+        both, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+        mean, squares = a["mean"] + apart * b["n"] / both, a["squares"] + b["squares"] + apart * apart * a["n"] * b["n"] / both
+        return F.when(a["n"] == 0, b).otherwise(F.struct(both.alias("n"), mean.alias("mean"), squares.alias("squares")))
+
+    none = F.struct(*[F.lit(0.0).alias(name) for name in ("n", "mean", "squares")])
+    grouped = parts.groupBy(*keys).agg(
+        F.sum("n_observations").alias("n_observations"),
+        (F.sum("total") / F.sum(n)).alias("mean_concentration"),
+        F.collect_list(F.when(n > 0, part)).alias("_parts"),  # at most one per share of the rows
+        F.min("min_concentration").alias("min_concentration"),
+        F.max("max_concentration").alias("max_concentration"),
+    )
+    spread = F.aggregate("_parts", none, add)
+    grouped = grouped.withColumn("_spread", spread)
+    # Means of parts are rounded, so equal values need their own case to have no spread at all.
+    low, high = F.col("min_concentration"), F.col("max_concentration")
+    squares = F.when((low == high) & (F.abs(high) < float("inf")), 0.0).otherwise(F.col("_spread.squares"))
+    std = F.when(F.col("_spread.n") > 1, F.sqrt(squares / (F.col("_spread.n") - 1)))
+    return grouped.withColumn("std_concentration", std).drop("_parts", "_spread")
+
+
 def pk_summary(measurements: DataFrame, run_id: int) -> DataFrame:
     """Pharmacokinetic summary per protein, tissue and timepoint, stamped with ``run_id``."""
     return stamp_run(pk_stats(measurements, PK_KEYS), run_id)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import functions as F
+from table_checks import rows_match
 
+from assaylake.operators import marts as M
 from assaylake.sources import binding_csv as B
 from assaylake.streaming import files as SF
 from assaylake.streaming import measurements as SM
@@ -171,3 +173,20 @@ def test_small_batches_wait_for_one_merge(spark, tmp_path):
         seen = sorted(r.obs_id for r in SM.read_latest(spark, table).collect())
         assert seen == list(range(max(seen) + 1)) and seen[-1] == rows[-1][0]
     assert merged == [20, 20, 20, 45]  # the second and third batch wait for the fourth
+
+
+def test_summaries_of_batches_equal_the_summary_of_all_rows(spark, tmp_path):
+    landing, pk, arrivals = (str(tmp_path / p) for p in ("landing", "pk", "arrivals"))
+    values = [None, float("nan"), 1e9, 1e9 + 1, 5.0, 5.0, float("inf"), 2.5]
+    rows = [(*r[:8], values[(r[0] * 5 + r[0] // 8) % 8] if r[0] % 3 else 7.1, *r[9:]) for r in _rows(0, 40)]
+    for part in (rows[:13], rows[13:20] + rows[:2], rows[20:]):
+        _land(spark, landing, part)
+        _run(SM.start_pk_summary(SM.measurement_stream(spark, landing), pk, str(tmp_path / "cp1")))
+        _run(SM.start_arrival_day_counts(SM.measurement_stream(spark, landing), arrivals, str(tmp_path / "cp2")))
+    whole = spark.read.schema(SCHEMA).parquet(landing)
+    want = M.pk_stats(whole, SM.PK_KEYS).select(*SM.PK_COLUMNS)
+    ok, why = rows_match(SM.read_pk_summary(spark, pk).collect(), want.collect())
+    assert ok, why
+    assert [(r.n_rows, r.n_obs) for r in SM.read_arrival_day_counts(spark, arrivals).collect()] == [(42, 40)]
+    # Each batch adds its own groups and keeps no state of earlier ones.
+    assert not (tmp_path / "cp1" / "state").exists() and not (tmp_path / "cp2" / "state").exists()
