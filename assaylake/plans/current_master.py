@@ -62,28 +62,35 @@ def add_rows(records: DataFrame, measurements: DataFrame, lake: str, buckets: in
     if last_runs.isEmpty():
         return
     records = H.flatten_records(records.where(F.col("protein_id").isNotNull()))
-    observed = measurements.select(*_OBSERVED)
+    observed, newest = measurements.select(*_OBSERVED), [F.col("recorded_at").desc()]
 
     load, paths = uuid.uuid4().hex, {name: f"{lake}/{name}" for name in ("latest_records", "latest_observations", "last_runs")}
-    before, again = _held(spark, paths["latest_observations"], observed).alias("b"), observed.select("obs_id").alias("a")
+    # Superseded versions may name a protein too many here, which is then worked out again to the same row.
+    held = paths["latest_observations"]
+    before = merge.read_versions(spark, held, observed.columns) if sink.exists(spark, held) else observed.limit(0)
+    before, again = before.alias("b"), observed.select("obs_id").alias("a")
     corrected = before.join(again, F.col("b.obs_id").eqNullSafe(F.col("a.obs_id")), "left_semi").select("protein_id")
     touched = last_runs.select("protein_id").unionByName(corrected).distinct()
     sink.append(touched.withColumn("load", F.lit(load)), f"{lake}/touched_proteins", ["load"])
 
     with ThreadPoolExecutor(3) as pool:
         jobs = [
-            pool.submit(merge.merge_into, spark, paths[name], rows, [key], order, buckets)
-            for name, rows, key, order in (
-                ("latest_records", records, "protein_id", H.latest_first()),
-                ("latest_observations", observed, "obs_id", [F.col("recorded_at").desc()]),
-                ("last_runs", last_runs, "protein_id", [F.col("last_run_id").desc()]),
+            pool.submit(put, spark, paths[name], rows, [key], order, buckets)
+            for put, name, rows, key, order in (
+                (merge.merge_into, "latest_records", records, "protein_id", H.latest_first()),
+                # By far the largest table, and a run's observations are spread over all of it.
+                (merge.merge_in_turn, "latest_observations", observed, "obs_id", newest),
+                (merge.merge_into, "last_runs", last_runs, "protein_id", [F.col("last_run_id").desc()]),
             )
         ]
         for job in jobs:
             job.result()
 
     loads, touched = _unfinished(spark, lake)
-    latest, observations, runs = (_held(spark, paths[n], df) for n, df in zip(paths, (records, observed, last_runs)))
+    latest, runs = _held(spark, paths["latest_records"], records), _held(spark, paths["last_runs"], last_runs)
+    observations = observed.limit(0)
+    if sink.exists(spark, held):
+        observations = merge.read_latest(spark, held, observed.columns, ["obs_id"], newest)
     stats = M.protein_study_stats(observations.join(touched, "protein_id", "left_semi"))
     rows = latest.join(touched, "protein_id", "left_semi").join(stats, "protein_id", "left").join(runs, "protein_id", "left")
     rows = rows.withColumnsRenamed(dict(M.METRIC_RENAMES)).select(*COLUMNS)

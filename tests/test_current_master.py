@@ -62,3 +62,15 @@ def test_the_next_load_finishes_an_interrupted_one(spark, tmp_path, monkeypatch)
             _add(spark, lake, 2)
     _add(spark, lake, 3)
     assert _master(spark, lake) == WANT
+
+
+def test_a_small_run_leaves_the_stored_observations_alone(spark, tmp_path):
+    lake, stored = str(tmp_path), tmp_path / "latest_observations"
+    records = spark.createDataFrame([_record(p, 1) for p in "AB"], RECORDS)
+    first = [(f"o{i}", 1, "AB"[i % 2], f"m{i}", "liver", 1.0, 1) for i in range(20)]
+    C.add_rows(records, spark.createDataFrame(first, MEASURED), lake, buckets=2)
+    before = sorted(p.name for p in stored.rglob("*.parquet"))
+    moved = spark.createDataFrame([("o0", 2, "B", "m0", "liver", 1.0, 2)], MEASURED)
+    C.add_rows(records.limit(0), moved, lake, buckets=2)
+    assert sorted(p.name for p in stored.rglob("*.parquet")) == before
+    assert {protein: row[0] for protein, row in _master(spark, lake).items()} == {"A": 9, "B": 11}
