@@ -50,6 +50,25 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == want
 
 
+def test_few_segment_places_find_every_pair_within_the_distance():
+    rnd, edits = random.Random(3), 5
+    places = sequences.segment_places(edits)
+    assert len(places) == 82
+    for _ in range(3000):
+        one = [rnd.choice("ACD") for _ in range(rnd.randrange(6, 30))]
+        other = list(one)
+        for _ in range(rnd.randrange(edits + 1)):
+            at = rnd.randrange(len(other))
+            other[at : at + rnd.randrange(2)] = rnd.choice(["", "A", "C"])
+        short, long = sorted(("".join(one), "".join(other)), key=len)
+        cuts = [n * len(short) // (edits + 1) for n in range(edits + 2)]
+        assert any(
+            cuts[n] + shift >= 0 and long[cuts[n] + shift :].startswith(short[cuts[n] : cuts[n + 1]])
+            for less, n, shift in places
+            if less == len(long) - len(short)
+        )
+
+
 def test_expression_model_beats_the_mean_on_held_out_proteins(spark):
     rnd = random.Random(4)
     rows = []
