@@ -26,13 +26,15 @@ AMINO_ACIDS = "ACDEFGHIKLMNPQRSTVWY"
 
 def protein_features(proteins: DataFrame) -> DataFrame:
     """Numeric features per protein row (expects sequence, weight, pI and structure type)."""
-    seq = normalize_sequence("sequence")
+    # A column of its own, so that it is worked out once and not for every amino acid.
+    proteins = proteins.withColumn("_seq", normalize_sequence("sequence"))
+    seq = F.col("_seq")
     length = F.coalesce(F.length(seq), F.lit(0)).cast("double")
     cols = [
         F.col("protein_id"),
         length.alias("seq_length"),
         *[
-            F.when(length > 0, (length - F.length(F.translate(seq, aa, ""))) / length)
+            F.when(length > 0, (length - F.length(F.replace(seq, F.lit(aa), F.lit("")))) / length)
             .otherwise(F.lit(0.0))
             .alias(f"frac_{aa}")
             for aa in AMINO_ACIDS

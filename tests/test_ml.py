@@ -69,6 +69,17 @@ def test_few_segment_places_find_every_pair_within_the_distance():
         )
 
 
+def test_features_normalize_a_sequence_once(spark, capsys):
+    df = spark.createDataFrame([("P1", "ac\u00a0 Ca", 1.0, 2.0, "Fab"), ("P2", None, None, None, None)], "protein_id string, sequence string, molecular_weight_da double, theoretical_pi double, structure_type string")
+    features = expression.protein_features(df)
+    first, second = sorted(features.collect(), key=lambda r: r.protein_id)
+    assert (first.seq_length, first.frac_A, first.frac_C, first.frac_D) == (4.0, 0.5, 0.5, 0.0)
+    assert (second.seq_length, second.frac_A) == (0.0, 0.0)
+    capsys.readouterr()
+    features.explain()
+    assert capsys.readouterr().out.count("translate(sequence") <= 2  # the value, and whether it is empty
+
+
 def test_expression_model_beats_the_mean_on_held_out_proteins(spark):
     rnd = random.Random(4)
     rows = []
