@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from assaylake import tables as T
 from assaylake.operators import history as H
 from assaylake.operators.dedupe import latest_measurements, latest_per_key
+from assaylake.operators.ordering import materialize
 from assaylake.plans import marts
 from assaylake.sinks import tables as sink
 
@@ -38,7 +39,7 @@ def current_version(spark: SparkSession, lake: str) -> str | None:
 def _publish(spark: SparkSession, lake: str, tables: dict[str, DataFrame], withdrawn: int | None) -> str:
     """Write all ``tables`` as the next version; recording it is the last step."""
     folder = f"version-{uuid.uuid4().hex[:12]}"
-    sink.replace_all({f"{lake}/{folder}/{name}": df for name, df in tables.items()})
+    sink.replace_all({f"{lake}/{folder}/{name}": df for name, df in tables.items()}, compression="zstd")  # versions are kept
     versions = f"{lake}/versions"
     number = spark.read.parquet(versions).count() if sink.exists(spark, versions) else 0  # one row per withdrawal
     entry = spark.createDataFrame([(number, folder, withdrawn)], "number long, folder string, withdrawn_run long")
@@ -58,11 +59,20 @@ def build_all(spark: SparkSession, data_dir: str, lake: str) -> str:
     return _publish(spark, lake, staged | built, None)
 
 
-def fall_back(current: DataFrame, candidates: DataFrame, key: str, order: Sequence[Column], run_id: int) -> DataFrame:
-    """Current rows without those of ``run_id``; their keys get the first remaining candidate, if any."""
+def fall_back(current: DataFrame, candidates: DataFrame, key: str, order: Sequence[str], run_id: int) -> DataFrame:
+    """Current rows without those of ``run_id``; their keys get the remaining candidate with the greatest ``order``, if any.
+
+    The candidates are told apart by ``key`` and ``order`` alone. Only rows that take a place are
+    then read whole, so the wide table is not shuffled for the few of them.
+    """
     lost = current.where(F.col("run_id") == run_id).select(key)
-    remaining = candidates.where(F.col("run_id") != run_id).join(lost, key, "left_semi")
-    return current.where(F.col("run_id") != run_id).unionByName(latest_per_key(remaining, [key], order))
+    remaining = candidates.where(F.col("run_id") != run_id)
+    latest_first = [F.col(c).desc() for c in order]
+    places = latest_per_key(remaining.select(key, *order).join(lost, key, "left_semi"), [key], latest_first)
+    places = materialize(places)
+    same = [remaining[c].eqNullSafe(places[c]) for c in dict.fromkeys([key, *order])]
+    taking = latest_per_key(remaining.join(places, same, "left_semi"), [key], latest_first)
+    return current.where(F.col("run_id") != run_id).unionByName(taking)
 
 
 def withdraw(spark: SparkSession, lake: str, run_id: int) -> DataFrame:
@@ -80,23 +90,23 @@ def withdraw(spark: SparkSession, lake: str, run_id: int) -> DataFrame:
     if any(not df.where(F.col("run_id") == run_id).isEmpty() for df in old.values()):
         new = {name: old[name].where(F.col("run_id") != run_id) for name in [*STAGED, *PER_RUN]}
         records = H.flatten_records(old[T.PROTEIN_RECORDS].where(F.col("protein_id").isNotNull()))
-        new[LATEST_PROTEINS] = fall_back(old[LATEST_PROTEINS], records, "protein_id", H.latest_first(), run_id)
+        new[LATEST_PROTEINS] = fall_back(old[LATEST_PROTEINS], records, "protein_id", ["run_id", "doc_name", "position"], run_id)
         new[LATEST_MEASUREMENTS] = fall_back(
-            old[LATEST_MEASUREMENTS], old[T.IN_VIVO_MEASUREMENTS], "obs_id", [F.col("recorded_at").desc()], run_id
+            old[LATEST_MEASUREMENTS], old[T.IN_VIVO_MEASUREMENTS], "obs_id", ["recorded_at"], run_id
         )
         after = _publish(spark, lake, new, run_id)
 
-    def sizes(folder: str, column: str) -> DataFrame:
-        rows = [sink.read(spark, f"{folder}/{name}").agg(F.count(F.lit(1)).alias(column)).withColumn("table_name", F.lit(name)) for name in TABLES]
-        return _union(rows)
-
-    fallen = []
-    for name, key in CURRENT.items():
-        lost = old[name].where(F.col("run_id") == run_id).select(key)
-        found = sink.read(spark, f"{after}/{name}").where(F.col("run_id") != run_id).join(lost, key, "left_semi")
-        fallen.append(found.agg(F.count(F.lit(1)).alias("n_fallen_back")).withColumn("table_name", F.lit(name)))
-    report = sizes(before, "n_before").join(sizes(after, "n_after"), "table_name").join(_union(fallen), "table_name", "left")
-    return report.select("table_name", "n_before", "n_after", F.coalesce("n_fallen_back", F.lit(0)).cast("long").alias("n_fallen_back"))
+    n_rows = F.count(F.lit(1))
+    # What a table of current rows holds beyond the rows that stayed has fallen back to an earlier version.
+    n_stayed = n_rows if after == before else F.count_if(F.col("run_id") != run_id)
+
+    def sizes(folder: str, **counts: Column) -> DataFrame:
+        named = [count.alias(name) for name, count in counts.items()]
+        return _union([sink.read(spark, f"{folder}/{name}").agg(*named).withColumn("table_name", F.lit(name)) for name in TABLES])
+
+    report = sizes(before, n_before=n_rows, n_stayed=n_stayed).join(sizes(after, n_after=n_rows), "table_name")
+    fallen = F.when(F.col("table_name").isin(*CURRENT), F.col("n_after") - F.col("n_stayed")).otherwise(0)
+    return report.select("table_name", "n_before", "n_after", fallen.cast("long").alias("n_fallen_back"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
