@@ -41,7 +41,7 @@ _BREAK = re.compile(r"[\W\d_]")
 _CACHE_WORDS = 600_000
 #: Characters of a text that are taken apart at a time, and words that are labelled at a time.
 _PART_CHARS = 1 << 20
-_PART_WORDS = 200_000
+_PART_WORDS = 50_000
 _CHUNK = 256
 
 

@@ -233,3 +233,13 @@ def test_only_maximal_chats_are_rendered(spark):
     assert got[6].text == "<|im_start|>user\n<|im_end|>\n"
     assert got[7].text.count("<|im_end|>") == 1
     assert format_chats(frame.limit(0)).count() == 0
+
+
+def test_language_words_come_in_parts_of_bounded_size():
+    texts = [None, *[f"word{'x' * (i % 7)} " * 100 for i in range(1_500)], ""]
+    sizes = dict.fromkeys(range(len(texts)), 0)
+    for which, parts in language._word_parts(texts):
+        assert sum(map(len, parts)) <= 60_000
+        for nth, words in zip(which, parts):
+            sizes[nth] += len(words)
+    assert list(sizes.values()) == [0, *[100] * 1_500, 0]
