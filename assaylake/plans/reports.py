@@ -19,12 +19,20 @@ from assaylake.operators.standardize import standardize_bindings
 CONC = M.CONC
 BINDING_ROW_ID = ["run_id", "file_name", "line_no"]
 AFFINITY_THRESHOLD = 5.0
+#: Rows that one task sorts and groups at most, or about so many, where all columns of a report are needed.
+ROWS_PER_TASK = 500_000
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return T.read_table(spark, data_dir, name)
 
 
+def _in_bounded_tasks(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt out by ``key`` to as many tasks as its rows need, so that a task's memory doesn't grow with them."""
+    tasks = -(-df.count() // ROWS_PER_TASK)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def approx_distinct_mice_per_tissue(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows and an HyperLogLog++ estimate of distinct mice per tissue, in one pass."""
     meas = _read(spark, data_dir, T.IN_VIVO_MEASUREMENTS)
@@ -112,7 +120,7 @@ def exposure_timecourse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mouse_study_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mouse: observations, proteins, tissues, runs and sampling date range (latest versions)."""
-    latest = latest_measurements(_read(spark, data_dir, T.IN_VIVO_MEASUREMENTS))
+    latest = latest_measurements(_in_bounded_tasks(_read(spark, data_dir, T.IN_VIVO_MEASUREMENTS), "obs_id"))
     rows = latest.where(F.col("mouse_id").isNotNull()).select(
         "mouse_id",
         "protein_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from table_checks import data_root
 
@@ -31,3 +32,11 @@ def test_batch_jobs_run_without_python_udfs(spark):
     ):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_more_measurements_are_dealt_to_more_tasks_not_to_larger_ones(spark, monkeypatch):
+    d = os.path.join(data_root(), "sf0.001")
+    rows = spark.read.parquet(f"{d}/in_vivo_measurements.parquet").count()
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", rows // 20, raising=False)
+    dealt = re.findall(r"hashpartitioning\(obs_id#\w+, (\d+)\)", _plan(reports.mouse_study_summary(spark, d)))
+    assert dealt and all(int(n) >= 20 for n in dealt)
