@@ -31,6 +31,9 @@ INDEX_CHARS = 20_000_000
 SCAN_CHARS = 1 << 20
 
 _FILTER_BITS = 22
+#: Slots that count the shared q-grams of an item's half-bands, and how far apart those of neighbours are.
+_BAND_SLOTS = 1 << 18
+_BAND_STEP = 40_503
 #: Windows in a row that are aligned together.
 _STRETCH = 1 << 11
 _BASE = 0x9E3779B97F4A7C15
@@ -116,7 +119,7 @@ class BenchmarkIndex:
         place = self.place[np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())]
         # Twice as many half-bands as bands: every diagonal counts for the two it lies in.
         half = (np.repeat(at, times) - place + len(self.codes)) // (BAND // 2) + 1
-        keys = np.unique(np.concatenate([half << 40 | place, half - 1 << 40 | place]))
+        keys = self._in_full_bands(half, place)
         band, place = keys >> 40, keys & (1 << 40) - 1
         item = self.item[place]
         # A window reaches its bound where so many shared q-grams in a row fit into it.
@@ -144,6 +147,20 @@ class BenchmarkIndex:
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(low)]
         return np.concatenate([self._align(codes, low[a:b], high[a:b], diagonal[a:b]) for a, b in zip(cuts, cuts[1:])])
 
+    def _in_full_bands(self, half: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Sorted keys (band, place) of the shared q-grams, once each, in the two bands of each half-band.
+
+        Most bands hold too few of an item's q-grams for any window; those are left out before the
+        sort. Bands are counted in a bounded number of slots; one shared by several is only fuller.
+        """
+        item = self.item[place]
+        slot, bound = half * _BAND_STEP + item, self.bound[item]
+        count = np.bincount(slot & _BAND_SLOTS - 1, minlength=_BAND_SLOTS)
+        own, above, below = (count[slot + step & _BAND_SLOTS - 1] for step in (0, _BAND_STEP, -_BAND_STEP))
+        upper, lower = own + above >= bound, own + below >= bound
+        keys = np.sort(np.concatenate([half[upper] << 40 | place[upper], half[lower] - 1 << 40 | place[lower]]))
+        return keys[np.diff(keys, prepend=-1) > 0]
+
     def _align(self, codes: np.ndarray, low: np.ndarray, high: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Align the windows that begin from ``low`` to ``high`` along ``BAND`` diagonals from ``diagonal`` on."""
         size = high - low + WINDOW

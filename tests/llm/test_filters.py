@@ -10,7 +10,7 @@ import numpy as np
 
 from assaylake.llm import language
 from assaylake.llm.chat import format_chats
-from assaylake.llm.decontamination import benchmark_passages
+from assaylake.llm.decontamination import BenchmarkIndex, benchmark_passages
 from assaylake.llm.personal_data import find_personal_data
 from assaylake.llm.url_lists import judge_captures
 
@@ -243,3 +243,12 @@ def test_language_words_come_in_parts_of_bounded_size():
         for nth, words in zip(which, parts):
             sizes[nth] += len(words)
     assert list(sizes.values()) == [0, *[100] * 1_500, 0]
+
+
+def test_scattered_common_passages_of_a_benchmark_are_left_out_before_the_sort():
+    rng = random.Random(5)
+    item = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400))  # made up for the test
+    index = BenchmarkIndex.of([(1, item)])
+    place = np.arange(0, 390, 13)
+    assert len(index._in_full_bands(place * 2 + 1, place)) == 0
+    assert len(index._in_full_bands(np.full(80, 7), np.arange(80))) == 160
