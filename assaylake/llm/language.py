@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -249,6 +249,7 @@ def fit_on(
 
 
 _RESULT = "doc_id long, lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+_LANGUAGES = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,38 +262,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     given. Other columns of ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def label(batches):
-        model = shared.value
-        known: dict[str, int] = {}
-        table = np.zeros((0, len(model.languages) if model else 0))
-        for batch in batches:
-            sums, lengths = np.zeros((len(batch), table.shape[1])), np.zeros(len(batch), dtype=np.int64)
-            for texts, parts in _word_parts(batch["text"] if model else []):
-                if len(known) > _CACHE_WORDS:
-                    known, table = {}, table[:0]
-                fresh = list({word for words in parts for word in words if word not in known})
-                if fresh:
-                    known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
-                    new = [model.emissions(fresh[i : i + 20_000]) for i in range(0, len(fresh), 20_000)]
-                    table = np.concatenate([table, *new])
-                size = np.array([len(words) for words in parts])
-                places = np.fromiter((known[word] for words in parts for word in words), dtype=np.int64, count=size.sum())
-                probable, _ = marginals(table[places], model.transition, size)
-                np.add.at(sums, texts, np.add.reduceat(probable, np.cumsum(size) - size, axis=0))
-                np.add.at(lengths, texts, size)
-            out = _shares(sums, lengths, model)
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"].astype("Int64"),
-                    "lang_pred": [x[0]["lang"] if x else UNDETERMINED for x in out],
-                    "score": [min(1.0, x[0]["share"]) if x else 0.0 for x in out],
-                    "languages": [[y for y in x if y["share"] >= 0.01] for x in out],
-                }
-            )
-
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(label, _RESULT)
+    return rows.mapInArrow(lambda batches: _label(batches, shared.value), _RESULT)
+
+
+def _label(batches: Iterable[pa.RecordBatch], model: LanguageModel | None) -> Iterator[pa.RecordBatch]:
+    """Label the texts of each batch, taking them out of it one at a time."""
+    known: dict[str, int] = {}
+    table = np.zeros((0, len(model.languages) if model else 0))
+    for batch in batches:
+        sums, lengths = np.zeros((len(batch), table.shape[1])), np.zeros(len(batch), dtype=np.int64)
+        for texts, parts in _word_parts(text.as_py() for text in (batch.column("text") if model else [])):
+            if len(known) > _CACHE_WORDS:
+                known, table = {}, table[:0]
+            fresh = list({word for words in parts for word in words if word not in known})
+            if fresh:
+                known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
+                new = [model.emissions(fresh[i : i + 20_000]) for i in range(0, len(fresh), 20_000)]
+                table = np.concatenate([table, *new])
+            size = np.array([len(words) for words in parts])
+            places = np.fromiter((known[word] for words in parts for word in words), dtype=np.int64, count=size.sum())
+            probable, _ = marginals(table[places], model.transition, size)
+            np.add.at(sums, texts, np.add.reduceat(probable, np.cumsum(size) - size, axis=0))
+            np.add.at(lengths, texts, size)
+        out = _shares(sums, lengths, model)
+        columns = [
+            batch.column("doc_id"),
+            pa.array([x[0]["lang"] if x else UNDETERMINED for x in out], pa.string()),
+            pa.array([min(1.0, x[0]["share"]) if x else 0.0 for x in out], pa.float64()),
+            pa.array([[y for y in x if y["share"] >= 0.01] for x in out], _LANGUAGES),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "languages"])
 
 
 def _word_parts(texts: Iterable[str | None]) -> Iterator[tuple[list[int], list[list[str]]]]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from assaylake.llm import language
 from assaylake.llm.chat import format_chats
@@ -252,3 +254,16 @@ def test_scattered_common_passages_of_a_benchmark_are_left_out_before_the_sort()
     place = np.arange(0, 390, 13)
     assert len(index._in_full_bands(place * 2 + 1, place)) == 0
     assert len(index._in_full_bands(np.full(80, 7), np.arange(80))) == 160
+
+
+def test_texts_of_a_batch_are_not_all_in_memory_twice():
+    model = language.fit(["the cat sat", "le chat dort"], ["en", "fr"])
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "text": ["the cat " + "7" * 100_000] * 200})
+    tracemalloc.start()
+    try:
+        labelled = list(language._label([batch], model))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert labelled[0].column("lang_pred").to_pylist() == ["en"] * 200
+    assert peak < 5_000_000
