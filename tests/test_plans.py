@@ -34,9 +34,12 @@ def test_batch_jobs_run_without_python_udfs(spark):
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInPandas" not in plan
 
 
-def test_more_measurements_are_dealt_to_more_tasks_not_to_larger_ones(spark, monkeypatch):
-    d = os.path.join(data_root(), "sf0.001")
-    rows = spark.read.parquet(f"{d}/in_vivo_measurements.parquet").count()
-    monkeypatch.setattr(reports, "ROWS_PER_TASK", rows // 20, raising=False)
-    dealt = re.findall(r"hashpartitioning\(obs_id#\w+, (\d+)\)", _plan(reports.mouse_study_summary(spark, d)))
+def test_more_measurements_are_dealt_to_more_tasks_not_to_larger_ones(spark, monkeypatch, tmp_path):
+    columns = ["string(id) obs_id", "'M1' mouse_id", "'P1' protein_id", "'liver' tissue", "id % 2 run_id", "'01/02/2025' date"]
+    made_up = spark.range(200).selectExpr(*columns, "timestamp'2025-01-03 00:00:00' recorded_at")
+    made_up.write.parquet(str(tmp_path / "in_vivo_measurements.parquet"))
+    monkeypatch.setattr(reports, "ROWS_PER_TASK", 10, raising=False)
+    summary = reports.mouse_study_summary(spark, str(tmp_path))
+    dealt = re.findall(r"hashpartitioning\(obs_id#\w+, (\d+)\)", _plan(summary))
     assert dealt and all(int(n) >= 20 for n in dealt)
+    assert summary.first()[:5] == ("M1", 200, 1, 1, 2)
