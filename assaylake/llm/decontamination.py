@@ -226,11 +226,12 @@ def benchmark_passages(
     collapsed) and ``edits`` (of the closest window). An item is found when any ``WINDOW``
     characters of it occur with at most ``EDIT_SHARE`` edits per character; a shorter item
     must occur as a whole. Null, empty and shorter texts than ``Q`` characters match nothing,
-    as does an empty benchmark. Repeated documents and items give repeated rows. Other
-    columns of either table are ignored.
+    as does an empty benchmark. Repeated documents and items give repeated rows. Binary
+    document ids stay binary. Other columns of either table are ignored.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    id_type = "binary" if dict(docs.dtypes)[id_col] == "binary" else "long"
+    rows = docs.select(F.col(id_col).cast(id_type).alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
     parts = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // INDEX_CHARS) + 1
     found = None
@@ -238,15 +239,15 @@ def benchmark_passages(
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part) if parts > 1 else items
         index = BenchmarkIndex.of([tuple(r) for r in own.collect()])
         shared = spark.sparkContext.broadcast(index)
-        here = rows.mapInPandas(_matcher(shared), "doc_id long, item_id long, start long, end long, edits int")
+        here = rows.mapInPandas(_matcher(shared, id_type), f"doc_id {id_type}, item_id long, start long, end long, edits int")
         found = here if found is None else found.unionByName(here)
     return found
 
 
-def _matcher(shared):
+def _matcher(shared, id_type: str):
     def match(batches):
         for batch in batches:
-            index, doc_ids = shared.value, batch["doc_id"].astype("Int64")
+            index, doc_ids = shared.value, batch["doc_id"].astype("Int64" if id_type == "long" else object)
             none = pd.DataFrame(columns=["doc", "item", "start", "end", "edits"], dtype="int64")
             one = _passages(pd.concat([none, *_scan([normalised(t) for t in batch["text"]], index)]))
             yield pd.DataFrame(

@@ -248,7 +248,7 @@ def fit_on(
     return fit([r.text for r in rows], [r.lang for r in rows])
 
 
-_RESULT = "doc_id long, lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+_RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 _LANGUAGES = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
 
@@ -259,11 +259,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     each language that has at least one percent of the words, largest first. A text that is
     null or has no letter is ``und`` with score 0, as is every text without a model. Equal
     shares go to the language first in the alphabet. Repeated rows and null ids come back as
-    given. Other columns of ``docs`` are ignored.
+    given, binary ids as binary. Other columns of ``docs`` are ignored.
     """
+    id_type = "binary" if dict(docs.dtypes)[id_col] == "binary" else "long"
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(lambda batches: _label(batches, shared.value), _RESULT)
+    rows = docs.select(F.col(id_col).cast(id_type).alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(lambda batches: _label(batches, shared.value), f"doc_id {id_type}, {_RESULT}")
 
 
 def _label(batches: Iterable[pa.RecordBatch], model: LanguageModel | None) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,18 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key made of id and text, the same in every pass without a stored copy.
+
+    Rows that share it have equal texts, so it serves where a text alone decides on its row.
+    It has 16 bytes: a table of dropped keys should stay small enough to be broadcast, as the
+    texts would be shuffled otherwise.
+    """
+    text = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
+    both = F.sha2(F.concat(text, F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
+    return docs.withColumn("_row", F.substring(F.unhex(both), 1, 16))
+
+
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``keyed`` whose keys are not in the only column of ``dropped``, less the key."""
     rows = materialize(dropped.toDF("_row").distinct())
@@ -41,10 +53,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = language.fit_on(docs)
     if model is None:
         return docs.where(F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}"))
-    keyed = _keyed(docs)
-    labelled = language.identify_languages(keyed, model, id_col="_row")
+    named = _named(docs)
+    labelled = language.identify_languages(named, model, id_col="_row")
     rejected = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < MIN_LANGUAGE_SHARE)
-    return _without(keyed, labelled.where(rejected).select("doc_id"))
+    return _without(named, labelled.where(rejected).select("doc_id"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -75,9 +87,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    keyed = _keyed(docs)
-    leaks = decontamination.benchmark_passages(keyed, read_table(spark, data_dir, "benchmark"), id_col="_row")
-    return _without(keyed, leaks.select("doc_id"))
+    named = _named(docs)
+    leaks = decontamination.benchmark_passages(named, read_table(spark, data_dir, "benchmark"), id_col="_row")
+    return _without(named, leaks.select("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
